@@ -1,0 +1 @@
+SELECT interval_datetime, region_id, rrp, total_demand_mw, scheduled_generation_mw, ingestion_date, source_file_name, ingested_at FROM region_demand_raw

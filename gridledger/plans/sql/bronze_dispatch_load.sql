@@ -1,0 +1 @@
+SELECT interval_datetime, duid, region_id, dispatch_mw, availability_mw, fuel_type, ingestion_date, source_file_name, ingested_at FROM unit_dispatch_raw

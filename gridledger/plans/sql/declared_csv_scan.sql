@@ -1,0 +1 @@
+SELECT interval_datetime, region_id, rrp, total_demand_mw, scheduled_generation_mw FROM region_demand_raw
