@@ -21,9 +21,12 @@ from gridledger import schemas
 from gridledger.operators.joins import point_in_time_join
 from gridledger.operators.quality import affected_dates
 from gridledger.operators.silver import silver_region_demand, silver_unit_dispatch
+from gridledger.sources.csv import read_csv_declared, stamp_from_manifest, stamp_lineage
 from gridledger.sources.tables import (
+    overwrite_table,
     path_exists,
     read_table,
+    write_bronze,
     write_partitioned,
     write_silver,
     write_version,
@@ -50,6 +53,28 @@ DEMAND = Feed("region_demand", "region_id", schemas.REGION_DEMAND_BRONZE, schema
               silver_region_demand)
 
 
+def load_landing_files(spark: SparkSession, landing_root: str, relative_paths: list[str], schema,
+                       bronze_path: str, manifest: DataFrame | None = None, ingestion_date=None) -> None:
+    """Loads landing CSV files into a bronze table with lineage, replacing the load dates they carry.
+
+    Files are read with the declared ``schema`` (a header that names other
+    columns fails the load). The load clock is the file's recorded one from
+    ``manifest``, else ``ingestion_date``, else today.
+    """
+    rows = read_csv_declared(spark, [f"{landing_root}/{p}" for p in relative_paths], schema)
+    if manifest is not None:
+        stamped = stamp_from_manifest(rows, landing_root, manifest, ingestion_date)
+    else:
+        stamped = stamp_lineage(rows, landing_root, ingestion_date)
+    write_bronze(stamped.select(*schema.fieldNames(), "ingestion_date", "source_file_name", "ingested_at"),
+                 bronze_path)
+
+
+def load_register_file(spark: SparkSession, csv_path: str, bronze_path: str) -> None:
+    """Replaces the bronze generator table with the register copy at ``csv_path``."""
+    overwrite_table(read_csv_declared(spark, csv_path, schemas.GENERATOR_REGISTER_CSV), bronze_path)
+
+
 def load_silver(bronze: DataFrame, silver_path: str, feed: Feed, index_path: str | None = None) -> None:
     """Full load: every bronze row to silver, range-partitioned so each task writes few files.
 
@@ -122,7 +147,8 @@ def refresh_enriched(facts: DataFrame, history: DataFrame, enriched_root: str, v
     The previous version stays readable until this write commits.
     """
     folder = f"{enriched_root}/{version}"
-    enrich(facts, history).write.mode("overwrite").partitionBy("dispatch_date").parquet(folder)
+    (enrich(facts, history).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("dispatch_date").parquet(folder))
     return folder
 
 

@@ -15,14 +15,6 @@ from importlib import resources
 SAME_ROWS_AS = {
     "incremental_silver_dispatch_load": "silver_dispatch_load",
     "incremental_silver_demand_load": "silver_demand_load",
-    "stream_silver_dispatch": "silver_dispatch_load",
-    "stream_silver_demand": "silver_demand_load",
-    "stream_dispatch_ingest": "bronze_dispatch_load",
-    "stream_demand_ingest": "bronze_demand_load",
-    "stream_region_price_summary": "region_price_summary",
-    "stream_generation_mix": "generation_mix_by_fuel",
-    "stream_mailbox_extract": "mailbox_demand_extract",
-    "daily_run_restart": "enriched_dispatch_refresh",
 }
 
 

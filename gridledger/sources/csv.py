@@ -74,17 +74,25 @@ def stamp_lineage(df: DataFrame, root: str, ingestion_date: object = None,
     })
 
 
-def stamp_from_manifest(df: DataFrame, root: str, manifest: DataFrame) -> DataFrame:
+def stamp_from_manifest(df: DataFrame, root: str, manifest: DataFrame, ingestion_date: object = None,
+                        ingested_at: object = None) -> DataFrame:
     """Adds lineage with each file's load clock taken from ``manifest``
     (source_file_name, ingestion_date, ingested_at), as when replaying recorded loads.
 
-    The manifest has one row per file; it is broadcast after a size check.
+    A file the manifest does not list gets ``ingestion_date``/``ingested_at``,
+    or the current clock. The manifest has one row per file; it is broadcast
+    after a size check.
     """
     rel = df.withColumn("source_file_name", relative_path(root, F.col("_metadata.file_path")))
-    m = manifest.select("source_file_name", "ingestion_date", "ingested_at")
+    m = manifest.select("source_file_name", F.col("ingestion_date").alias("_m_date"),
+                        F.col("ingested_at").alias("_m_at"))
     if fits_broadcast(m):
         m = F.broadcast(m)
-    return rel.join(m, "source_file_name", "left")
+    default_date = F.current_date() if ingestion_date is None else F.lit(ingestion_date).cast("date")
+    default_at = F.current_timestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp")
+    return (rel.join(m, "source_file_name", "left")
+            .withColumn("ingestion_date", F.coalesce("_m_date", default_date))
+            .withColumn("ingested_at", F.coalesce("_m_at", default_at)).drop("_m_date", "_m_at"))
 
 
 def _header_text_ok(header: Column, schema: T.StructType) -> Column:

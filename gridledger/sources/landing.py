@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,39 +36,52 @@ def day_folder(day: dt.date) -> str:
     return f"{day.year:04d}/{day.month:02d}/{day.day:02d}"
 
 
-def write_dated_landing(df: DataFrame, root: str, feed: str, file_name: str, day_col: str,
-                        columns: list[str]) -> DataFrame:
-    """Writes one header CSV per day at ``<root>/<feed>/YYYY/MM/DD/<file_name>``.
+def write_csv_files(df: DataFrame, root: str, path_col: str, columns: list[str],
+                    order_by: list[str] | None = None) -> DataFrame:
+    """Writes one header CSV per distinct relative path in ``path_col``, at ``<root>/<path>``.
 
-    ``columns`` are written in order; null is an empty field and text keeps
-    its spaces. Rewriting a day replaces that day's file only. Returns one row
-    per file written: relative_path and row_count (data lines).
+    ``columns`` are written in order (optionally sorted by ``order_by`` within
+    each file); null is an empty field, NaN is ``NaN`` and text keeps its
+    spaces. One task writes each file through Spark's partitioned writer into
+    a staging folder, then each file moves to its path, replacing an earlier
+    file there. Returns one row per file: relative_path and row_count.
     """
     spark = df.sparkSession
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
-    parts = df.select(*columns, F.date_format(day_col, "yyyy").alias("y"),
-                      F.date_format(day_col, "MM").alias("m"), F.date_format(day_col, "dd").alias("d"))
-    (parts.repartition("y", "m", "d").write.options(**CSV_OPTIONS).partitionBy("y", "m", "d")
+    parts = df.select(*columns, F.col(path_col).alias("_path"), *(order_by or []))
+    ordered = parts.repartition("_path").sortWithinPartitions("_path", *(order_by or []))
+    (ordered.select(*columns, "_path").write.options(**CSV_OPTIONS).partitionBy("_path")
      .mode("overwrite").csv(staging))
     written = []
-    for y in [n for n in list_children(spark, staging) if n.startswith("y=")]:
-        for m in list_children(spark, f"{staging}/{y}"):
-            for d in list_children(spark, f"{staging}/{y}/{m}"):
-                src_dir = f"{staging}/{y}/{m}/{d}"
-                part = [n for n in list_children(spark, src_dir) if n.startswith("part-")]
-                rel = f"{feed}/{y[2:]}/{m[2:]}/{d[2:]}/{file_name}"
-                target = f"{root}/{rel}"
-                if path_exists(spark, target):
-                    delete_path(spark, target)
-                rename_path(spark, f"{src_dir}/{part[0]}", target)
-                written.append(rel)
+    for folder in [n for n in list_children(spark, staging) if n.startswith("_path=")]:
+        rel = unquote(folder[len("_path="):])
+        part = [n for n in list_children(spark, f"{staging}/{folder}") if n.startswith("part-")]
+        target = f"{root}/{rel}"
+        if path_exists(spark, target):
+            delete_path(spark, target)
+        rename_path(spark, f"{staging}/{folder}/{part[0]}", target)
+        written.append(rel)
     delete_path(spark, staging)
-    counts = (df.groupBy(F.concat(F.lit(f"{feed}/"), F.date_format(day_col, "yyyy/MM/dd"),
-                                  F.lit(f"/{file_name}")).alias("relative_path"))
-              .agg(F.count(F.lit(1)).alias("row_count")))
+    counts = df.groupBy(F.col(path_col).alias("relative_path")).agg(F.count(F.lit(1)).alias("row_count"))
     return counts.where(F.col("relative_path").isin(written))
 
 
+def dated_path(feed: str, day_col: str, file_name: str) -> F.Column:
+    """``<feed>/YYYY/MM/DD/<file_name>`` for the date in ``day_col``."""
+    return F.concat(F.lit(f"{feed}/"), F.date_format(day_col, "yyyy/MM/dd"), F.lit(f"/{file_name}"))
+
+
+def write_dated_landing(df: DataFrame, root: str, feed: str, file_name: str, day_col: str,
+                        columns: list[str]) -> DataFrame:
+    """Writes one header CSV per day at ``<root>/<feed>/YYYY/MM/DD/<file_name>``.
+
+    Rewriting a day replaces that day's file only. Returns one row per file
+    written: relative_path and row_count (data lines).
+    """
+    return write_csv_files(df.withColumn("_landing_path", dated_path(feed, day_col, file_name)), root,
+                           "_landing_path", columns)
+
+
 def scan_dated_landing(spark: SparkSession, root: str, feed: str, schema: T.StructType,
                        start: str, end: str) -> DataFrame:
     """Rows of the day files in [start, end] with a ``trading_day`` column from their folders.

@@ -72,7 +72,7 @@ def write_silver(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replaces a whole table; ``df`` must not read ``path``."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt).save(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -93,7 +93,7 @@ def write_version(df: DataFrame, root: str, version: str, fmt: str = "parquet")
     folder = f"{root}/{version}"
     if path_exists(spark, f"{folder}/_SUCCESS"):
         return folder
-    df.write.mode("overwrite").format(fmt).save(folder)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt).save(folder)
     return folder
 
 
