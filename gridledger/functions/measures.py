@@ -1,20 +1,47 @@
-"""Energy, capacity factor, rounding and share expressions."""
+"""Energy, capacity factor, rounding and share expressions.
+
+Sums, energies, shares and capacity factors are computed in exact decimal
+arithmetic and rounded half up once, at the end. Floating-point sums depend on
+the order rows are added in, which differs between plans and runs, and a
+result on an exact rounding tie (a sum of -831.18 MW is -69.265 MWh) would
+otherwise round either way. Doubles go in and come out; NaN and infinite
+inputs count as missing in the exact sums.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridledger.config import INTERVAL_MINUTES
 
+# Exact working type: 26 integer and 12 fractional digits.
+EXACT = T.DecimalType(38, 12)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def exact(c: Column | str) -> Column:
+    """A double (or decimal) as an exact decimal; NaN and infinity become null."""
+    return _col(c).try_cast(EXACT)
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Aggregate: exact sum of the finite values, null when there are none."""
+    return F.sum(exact(c))
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Aggregate: exact mean of the finite values, null when there are none."""
+    return F.avg(exact(c))
+
+
 def round_half_up(c: Column | str, places: int = 2) -> Column:
-    """Half-up rounding (``round``, not the banker's ``bround``)."""
-    return F.round(_col(c), places)
+    """Half-up rounding (``round``, not the banker's ``bround``), as a double."""
+    return F.round(_col(c), places).cast("double")
 
 
 def nan_to_null(c: Column | str) -> Column:
@@ -22,28 +49,35 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
+def _per_hour(minutes: int) -> Column:
+    return F.lit(60 // minutes) if 60 % minutes == 0 else F.lit(60.0 / minutes).cast(EXACT)
+
+
 def energy_mwh(mw: Column | str, minutes: int = INTERVAL_MINUTES, places: int | None = 2) -> Column:
-    """Power held for one interval as energy: MW * minutes / 60, rounded unless ``places`` is None."""
-    energy = _col(mw) * F.lit(minutes / 60.0)
-    return energy if places is None else round_half_up(energy, places)
+    """Power held for ``minutes`` as energy, MW * minutes / 60, rounded unless ``places`` is None.
+
+    ``mw`` may be a reading or an exact sum of readings.
+    """
+    energy = exact(mw) / _per_hour(minutes)
+    return energy.cast("double") if places is None else round_half_up(energy, places)
 
 
 def max_possible_mwh(capacity: Column | str, intervals: Column | str,
                      minutes: int = INTERVAL_MINUTES) -> Column:
-    """Energy at full registered capacity over the observed intervals, unrounded."""
+    """Energy at full registered capacity over the observed intervals, unrounded (double)."""
     return _col(capacity) * _col(intervals) * F.lit(minutes / 60.0)
 
 
-def capacity_factor_pct(mwh: Column | str, max_mwh: Column | str, places: int = 2) -> Column:
-    """100 * energy / possible energy, rounded; null unless the possible energy is positive.
-
-    Not clamped to 100: a unit dispatching above its registered capacity shows it.
-    """
-    mx = _col(max_mwh)
-    return round_half_up(F.when(mx > 0, _col(mwh) / mx * F.lit(100.0)), places)
+def capacity_factor_pct(mwh: Column | str, capacity: Column | str, intervals: Column | str,
+                        minutes: int = INTERVAL_MINUTES, places: int = 2) -> Column:
+    """100 * energy / (capacity * intervals * minutes / 60), rounded; null unless that
+    possible energy is positive. Not clamped to 100: dispatch above capacity shows."""
+    possible = exact(capacity) * _col(intervals).cast(T.DecimalType(20, 0)) * F.lit(minutes)
+    ratio = exact(mwh) * F.lit(100 * 60) / possible
+    return round_half_up(F.when(possible > 0, ratio), places)
 
 
 def share_pct(part: Column | str, total: Column | str, places: int = 2) -> Column:
     """100 * part / total, rounded; null when either is null or the total is zero."""
-    t = _col(total)
-    return round_half_up(F.when(t != 0, _col(part) * F.lit(100.0) / t), places)
+    t = exact(total)
+    return round_half_up(F.when(t != 0, exact(part) * F.lit(100) / t), places)

@@ -239,8 +239,10 @@ def generator_change_classify(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def generator_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The versions that merging the newest accepted copy closes and opens."""
+    """The versions that merging the newest accepted copy closes and opens (none without one)."""
     latest, before, day = _latest_and_before(spark, tables_dir)
+    if day is None:
+        return hist.merge_actions(before, latest, hist.OPEN_END).limit(0)
     hist.check_snapshot(latest)
     return hist.merge_actions(before, latest, f"{day} 00:00:00")
 

@@ -16,6 +16,7 @@ from gridledger.functions.categories import fuel_category
 from gridledger.functions.measures import (
     capacity_factor_pct,
     energy_mwh,
+    exact_sum,
     max_possible_mwh,
     nan_to_null,
     round_half_up,
@@ -52,23 +53,29 @@ def daily_region_price_summary(demand: DataFrame, cap: float = PRICE_CAP) -> Dat
         *_price_aggregates(cap), F.count(F.lit(1)).alias("interval_count"))
 
 
+def _category_sums(dispatch: DataFrame) -> DataFrame:
+    """Exact dispatch sums per (region, fuel category) next to the region's exact total."""
+    sums = sum_by_category(dispatch, ["region_id"], fuel_category("fuel_type"), "dispatch_mw",
+                           "fuel_type_category", "_total")
+    return partition_total(sums, ["region_id"], "_total", "_region_total")
+
+
 def regional_dispatch_totals(dispatch: DataFrame) -> DataFrame:
     """Summed dispatch per (region, fuel category) next to the region's total.
 
     The window runs on the aggregated rows only (regions x categories).
     """
-    sums = sum_by_category(dispatch, ["region_id"], fuel_category("fuel_type"), "dispatch_mw",
-                           "fuel_type_category", "total_dispatch_mw")
-    return partition_total(sums, ["region_id"], "total_dispatch_mw", "region_total_dispatch_mw")
+    return _category_sums(dispatch).select(
+        "region_id", "fuel_type_category", F.col("_total").cast("double").alias("total_dispatch_mw"),
+        F.col("_region_total").cast("double").alias("region_total_dispatch_mw"))
 
 
 def generation_mix(dispatch: DataFrame) -> DataFrame:
     """Each fuel category's percentage of its region's dispatch; negative dispatch counts,
     and a zero or null total gives null."""
-    totals = regional_dispatch_totals(dispatch)
-    return totals.select("region_id", "fuel_type_category",
-                         share_pct("total_dispatch_mw", "region_total_dispatch_mw")
-                         .alias("percentage_of_total_regional_dispatch"))
+    return _category_sums(dispatch).select(
+        "region_id", "fuel_type_category",
+        share_pct("_total", "_region_total").alias("percentage_of_total_regional_dispatch"))
 
 
 def unit_dispatch_totals(enriched: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataFrame:
@@ -79,12 +86,14 @@ def unit_dispatch_totals(enriched: DataFrame, minutes: int = INTERVAL_MINUTES) -
     count includes readings without a value.
     """
     sums = enriched.groupBy(*UNIT_GROUP).agg(
-        F.sum("dispatch_mw").alias("total_dispatch_mw"),
+        exact_sum("dispatch_mw").alias("_mw"),
         F.count("interval_datetime").alias("interval_count"))
-    return (sums
-            .withColumn("total_dispatch_mwh", energy_mwh("total_dispatch_mw", minutes))
-            .withColumn("max_possible_mwh", max_possible_mwh("registered_capacity_mw", "interval_count", minutes))
-            .withColumn("capacity_factor_pct", capacity_factor_pct("total_dispatch_mwh", "max_possible_mwh")))
+    return sums.select(
+        *UNIT_GROUP, F.col("_mw").cast("double").alias("total_dispatch_mw"), "interval_count",
+        energy_mwh("_mw", minutes).alias("total_dispatch_mwh"),
+        max_possible_mwh("registered_capacity_mw", "interval_count", minutes).alias("max_possible_mwh"),
+        capacity_factor_pct(energy_mwh("_mw", minutes), "registered_capacity_mw", "interval_count", minutes)
+        .alias("capacity_factor_pct"))
 
 
 def top_generators(enriched: DataFrame, k: int = 10, minutes: int = INTERVAL_MINUTES) -> DataFrame:
@@ -102,15 +111,15 @@ def top_generators_per_unit(enriched: DataFrame, k: int = 10, minutes: int = INT
     """
     known = F.col("registered_capacity_mw").isNotNull()
     per_unit = enriched.groupBy("duid").agg(
-        F.sum("dispatch_mw").alias("_mw"),
+        exact_sum("dispatch_mw").alias("_mw"),
         F.max_by(F.struct("station_name", "owner", "fuel_type", "region_id"), "interval_datetime").alias("_last"),
-        F.sum(F.when(known, F.col("dispatch_mw"))).alias("_mw_known"),
-        F.sum(F.when(known, F.col("registered_capacity_mw"))).alias("_cap_known"))
+        exact_sum(F.when(known, F.col("dispatch_mw"))).alias("_mw_known"),
+        exact_sum(F.when(known, F.col("registered_capacity_mw"))).alias("_cap_known"))
     scored = per_unit.select(
         "duid", F.col("_last.station_name").alias("station"), F.col("_last.owner").alias("owner"),
         F.col("_last.fuel_type").alias("fuel_type"), F.col("_last.region_id").alias("region"),
         energy_mwh("_mw", minutes).alias("total_dispatch_mwh"),
-        round_half_up(F.when(F.col("_cap_known") > 0, F.col("_mw_known") * F.lit(100.0) / F.col("_cap_known")))
+        round_half_up(F.when(F.col("_cap_known") > 0, F.col("_mw_known") * F.lit(100) / F.col("_cap_known")))
         .alias("capacity_factor_pct"))
     return top_k(scored, "total_dispatch_mwh", k, ["duid"])
 
@@ -118,7 +127,7 @@ def top_generators_per_unit(enriched: DataFrame, k: int = 10, minutes: int = INT
 def daily_unit_energy(dispatch: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataFrame:
     """Energy per (dispatch_date, unit) with the number of readings and of readings without a value."""
     return dispatch.groupBy("dispatch_date", "duid").agg(
-        energy_mwh(F.sum("dispatch_mw"), minutes).alias("energy_mwh"),
+        energy_mwh(exact_sum("dispatch_mw"), minutes).alias("energy_mwh"),
         F.count(F.lit(1)).alias("interval_count"),
         F.count_if(F.col("dispatch_mw").isNull()).alias("null_mw_count"))
 

@@ -7,7 +7,7 @@ WITH silver_demand AS (
       source_file_name DESC, rrp DESC NULLS LAST, total_demand_mw DESC NULLS LAST,
       scheduled_generation_mw DESC NULLS LAST) = 1
 )
-SELECT dispatch_date, region_id, CAST(round(CAST(CAST(avg(CASE WHEN isnan(rrp) THEN NULL ELSE rrp END) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS avg_rrp,
+SELECT dispatch_date, region_id, CASE WHEN (count(CASE WHEN isnan(rrp) THEN NULL ELSE rrp END)) <> 0 THEN CAST(sign(sum(CAST(CASE WHEN isnan(rrp) THEN NULL ELSE rrp END AS DECIMAL(38, 12)))) * sign(count(CASE WHEN isnan(rrp) THEN NULL ELSE rrp END)) * ((CAST(replace(CAST(CAST(abs(sum(CAST(CASE WHEN isnan(rrp) THEN NULL ELSE rrp END AS DECIMAL(38, 12)))) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT) * 200 + CAST(replace(CAST(CAST(abs(count(CASE WHEN isnan(rrp) THEN NULL ELSE rrp END)) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT)) // (2 * CAST(replace(CAST(CAST(abs(count(CASE WHEN isnan(rrp) THEN NULL ELSE rrp END)) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT))) AS DOUBLE) / 100 END AS avg_rrp,
        min(CASE WHEN isnan(rrp) THEN NULL ELSE rrp END) AS min_rrp, max(CASE WHEN isnan(rrp) THEN NULL ELSE rrp END) AS max_rrp,
        count(*) FILTER (WHERE CASE WHEN isnan(rrp) THEN NULL ELSE rrp END >= 17500) AS count_intervals_at_price_cap,
        count(*) FILTER (WHERE CASE WHEN isnan(rrp) THEN NULL ELSE rrp END < 0) AS count_intervals_negative_price,

@@ -7,6 +7,6 @@ WITH silver_dispatch AS (
       source_file_name DESC, dispatch_mw DESC NULLS LAST, availability_mw DESC NULLS LAST,
       region_id DESC NULLS LAST, fuel_type DESC NULLS LAST) = 1
 )
-SELECT dispatch_date, duid, CAST(round(CAST(CAST(sum(dispatch_mw) * (CAST(5 AS DOUBLE) / 60) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS energy_mwh,
+SELECT dispatch_date, duid, CASE WHEN (12) <> 0 THEN CAST(sign(sum(CAST(dispatch_mw AS DECIMAL(38, 12)))) * sign(12) * ((CAST(replace(CAST(CAST(abs(sum(CAST(dispatch_mw AS DECIMAL(38, 12)))) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT) * 200 + CAST(replace(CAST(CAST(abs(12) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT)) // (2 * CAST(replace(CAST(CAST(abs(12) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT))) AS DOUBLE) / 100 END AS energy_mwh,
        count(*) AS interval_count, count(*) FILTER (WHERE dispatch_mw IS NULL) AS null_mw_count
 FROM silver_dispatch GROUP BY dispatch_date, duid

@@ -51,20 +51,23 @@ sums AS (
   SELECT region_id,
          CASE WHEN fuel_type IN ('WIND', 'SOLAR_UTILITY', 'HYDRO') THEN 'RENEWABLES' ELSE fuel_type END
            AS fuel_type_category,
-         sum(dispatch_mw) AS total_dispatch_mw
+         sum(CAST(dispatch_mw AS DECIMAL(38, 12))) AS total_exact
   FROM silver_dispatch GROUP BY ALL
 ), totals AS (
-  SELECT *, sum(total_dispatch_mw) OVER (PARTITION BY region_id) AS region_total_dispatch_mw FROM sums
+  SELECT *, CAST(total_exact AS DOUBLE) AS total_dispatch_mw,
+         sum(total_exact) OVER (PARTITION BY region_id) AS region_exact,
+         CAST(sum(total_exact) OVER (PARTITION BY region_id) AS DOUBLE) AS region_total_dispatch_mw
+  FROM sums
 ),
 unit_totals AS (
-  SELECT duid, station_name, owner, fuel_type, region_id, registered_capacity_mw, sum(dispatch_mw) AS total_dispatch_mw, count(interval_datetime) AS interval_count
+  SELECT duid, station_name, owner, fuel_type, region_id, registered_capacity_mw, sum(CAST(dispatch_mw AS DECIMAL(38, 12))) AS mw_exact, count(interval_datetime) AS interval_count
   FROM enriched GROUP BY duid, station_name, owner, fuel_type, region_id, registered_capacity_mw
 ), scored AS (
-  SELECT *, CAST(round(CAST(CAST(total_dispatch_mw * (CAST(5 AS DOUBLE) / 60) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS total_dispatch_mwh,
+  SELECT *, CAST(mw_exact AS DOUBLE) AS total_dispatch_mw, CASE WHEN (12) <> 0 THEN CAST(sign(mw_exact) * sign(12) * ((CAST(replace(CAST(CAST(abs(mw_exact) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT) * 200 + CAST(replace(CAST(CAST(abs(12) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT)) // (2 * CAST(replace(CAST(CAST(abs(12) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT))) AS DOUBLE) / 100 END AS total_dispatch_mwh,
          registered_capacity_mw * interval_count * (CAST(5 AS DOUBLE) / 60) AS max_possible_mwh
   FROM unit_totals
 ), factored AS (
-  SELECT *, CAST(round(CAST(CAST(CASE WHEN max_possible_mwh > 0 THEN total_dispatch_mwh / max_possible_mwh * 100 END AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)
+  SELECT *, CASE WHEN registered_capacity_mw * interval_count > 0 THEN CASE WHEN (CAST(registered_capacity_mw AS DECIMAL(38, 12)) * interval_count) <> 0 THEN CAST(sign(CAST(total_dispatch_mwh AS DECIMAL(38, 12)) * 1200) * sign(CAST(registered_capacity_mw AS DECIMAL(38, 12)) * interval_count) * ((CAST(replace(CAST(CAST(abs(CAST(total_dispatch_mwh AS DECIMAL(38, 12)) * 1200) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT) * 200 + CAST(replace(CAST(CAST(abs(CAST(registered_capacity_mw AS DECIMAL(38, 12)) * interval_count) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT)) // (2 * CAST(replace(CAST(CAST(abs(CAST(registered_capacity_mw AS DECIMAL(38, 12)) * interval_count) AS DECIMAL(38, 12)) AS VARCHAR), '.', '') AS HUGEINT))) AS DOUBLE) / 100 END END
            AS capacity_factor_pct
   FROM scored
 )
