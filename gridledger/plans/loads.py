@@ -97,6 +97,8 @@ def incremental_silver_load(spark: SparkSession, bronze_path: str, silver_path:
 
     1. Record the load's (load date, dispatch date, rows) pairs in the index,
        replacing that load date's entry (so a rerun rewrites the same entry).
+       There is one pair per dispatch date the load touches, a handful, so
+       they are collected once and reused.
     2. Take the dispatch dates the load touches, and the load dates that hold
        rows of those dispatch dates.
     3. Rebuild those dispatch dates from the pruned bronze scan, replacing only
@@ -105,11 +107,12 @@ def incremental_silver_load(spark: SparkSession, bronze_path: str, silver_path:
     bronze = read_table(spark, bronze_path, feed.bronze_schema)
     day = F.lit(ingestion_date).cast("date")
     batch_index = affected_dates(bronze.where(F.col("ingestion_date") == day), feed.key)
-    write_partitioned(batch_index, index_path, "ingestion_date")
-    index = read_table(spark, index_path)
-    touched = distinct_dates(index.where(F.col("ingestion_date") == day), "dispatch_date")
-    if not touched:
+    entries = batch_index.collect()
+    if not entries:
         return []
+    write_partitioned(spark.createDataFrame(entries, batch_index.schema), index_path, "ingestion_date")
+    touched = sorted({e["dispatch_date"] for e in entries})
+    index = read_table(spark, index_path)
     sources = distinct_dates(index.where(F.col("dispatch_date").isin(touched)), "ingestion_date")
     rows = bronze.where(F.col("ingestion_date").isin(sources))
     rebuilt = feed.silver(rows).where(F.col("dispatch_date").isin(touched))
