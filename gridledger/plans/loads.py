@@ -155,6 +155,17 @@ def refresh_enriched(facts: DataFrame, history: DataFrame, enriched_root: str, v
     return folder
 
 
+def refresh_enriched_dates(facts: DataFrame, history: DataFrame, enriched_path: str, dates: list | None) -> None:
+    """Rewrites the enriched table's partitions for ``dates`` (every date when None).
+
+    The fact scan is pruned to those dispatch dates; other partitions keep
+    their rows, which stay right as long as neither their facts nor the
+    versions valid at their times changed.
+    """
+    rows = facts if dates is None else facts.where(F.col("dispatch_date").isin(sorted(dates)))
+    write_partitioned(enrich(rows, history), enriched_path, "dispatch_date")
+
+
 def store_history(history: DataFrame, history_root: str, version: str) -> str:
     """Stores a history as a new version; an already committed version is left as it is."""
     return write_version(history, history_root, version)

@@ -371,6 +371,21 @@ def daily_unit_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_unit_energy(_silver_dispatch(spark, tables_dir))
 
 
+def region_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean and peak demand and mean scheduled generation per region, over silver demand."""
+    return reports.region_demand_profile(_silver_demand(spark, tables_dir))
+
+
+def availability_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units dispatched above their availability per dispatch date, over silver dispatch."""
+    return reports.availability_shortfall(_silver_dispatch(spark, tables_dir))
+
+
+def price_spike_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units dispatching in each region during its price-cap intervals, over both silver facts."""
+    return reports.price_spike_dispatch(_silver_demand(spark, tables_dir), _silver_dispatch(spark, tables_dir))
+
+
 def region_price_summary_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report A over the stored silver partitions of the query window only."""
     silver = _stored_silver(spark, demand_raw(spark, tables_dir), loads.DEMAND, new_workspace(spark, "window"))

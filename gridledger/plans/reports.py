@@ -16,6 +16,8 @@ from gridledger.functions.categories import fuel_category
 from gridledger.functions.measures import (
     capacity_factor_pct,
     energy_mwh,
+    exact,
+    exact_avg,
     exact_sum,
     max_possible_mwh,
     nan_to_null,
@@ -138,6 +140,42 @@ def dispatch_energy(dispatch: DataFrame, minutes: int = INTERVAL_MINUTES) -> Dat
                            energy_mwh("dispatch_mw", minutes).alias("energy_mwh"))
 
 
+def region_demand_profile(demand: DataFrame) -> DataFrame:
+    """Per (dispatch_date, region): mean (2 places) and peak demand, mean scheduled generation
+    (2 places) and the number of intervals; NaN and null measures are ignored."""
+    demand_mw = nan_to_null("total_demand_mw")
+    scheduled = nan_to_null("scheduled_generation_mw")
+    return demand.groupBy("dispatch_date", "region_id").agg(
+        round_half_up(exact_avg(demand_mw)).alias("avg_demand_mw"),
+        F.max(demand_mw).alias("peak_demand_mw"),
+        round_half_up(exact_avg(scheduled)).alias("avg_scheduled_generation_mw"),
+        F.count(F.lit(1)).alias("interval_count"))
+
+
+def availability_shortfall(dispatch: DataFrame) -> DataFrame:
+    """Per (dispatch_date, unit): readings dispatched above their availability, and the
+    largest and total excess in MW (exact, 3 places). Units that never exceed are absent."""
+    excess = F.col("dispatch_mw") - F.col("availability_mw")
+    over = dispatch.where(excess > 0).withColumn("_excess", exact(F.col("dispatch_mw")) - exact(F.col("availability_mw")))
+    return over.groupBy("dispatch_date", "duid").agg(
+        F.count(F.lit(1)).alias("readings_over"),
+        F.round(F.max("_excess"), 3).cast("double").alias("max_excess_mw"),
+        F.round(F.sum("_excess"), 3).cast("double").alias("total_excess_mw"))
+
+
+def price_spike_dispatch(demand: DataFrame, dispatch: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
+    """Units dispatching in a region during its intervals priced at or above the cap.
+
+    The spike side is a filter of the price fact, typically a sliver of it; it
+    is joined on (interval, region) so the hub region's volume spreads over its
+    intervals, and adaptive execution broadcasts it when it turns out small.
+    """
+    spikes = demand.where(nan_to_null("rrp") >= F.lit(cap)).select("interval_datetime", "region_id", "rrp")
+    return spikes.join(dispatch.select("interval_datetime", "region_id", "duid", "dispatch_mw"),
+                       ["interval_datetime", "region_id"]).select(
+        "interval_datetime", "region_id", "rrp", "duid", "dispatch_mw")
+
+
 def date_window(df: DataFrame, start: str, end: str, date_col: str = "dispatch_date") -> DataFrame:
     """Rows whose date lies in [start, end]; on a table partitioned by the date this prunes
     the partitions outside the window at planning time."""
