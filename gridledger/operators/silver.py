@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridledger.operators.cleaning import clean_region_demand, silver_dispatch_rows
+from gridledger.operators.cleaning import (
+    DEMAND_MEASURES,
+    cast_measures,
+    clean_unit_dispatch,
+    type_interval,
+)
 from gridledger.operators.dedupe import (
     DEMAND_SURVIVOR_ORDER,
     DISPATCH_SURVIVOR_ORDER,
@@ -18,11 +24,24 @@ DEMAND_GRAIN = ("dispatch_date", "interval_datetime", "region_id")
 LINEAGE_COLUMNS = ("ingestion_date", "ingested_at", "source_file_name")
 
 
+def _keep_valid_after(typed: DataFrame, key: str, grain, order, range_partition: bool) -> DataFrame:
+    """Deduplicates rows with a non-null ``key``, then keeps those with a valid time.
+
+    Dropping invalid times after the deduplication, by a flag that is not a
+    grain key, keeps the optimizer from pushing the check below the projection
+    that parses the time, which would parse every row twice. Rows without a
+    valid time group on their own and are dropped.
+    """
+    rows = (typed.where(F.col(key).isNotNull())
+            .withColumn("_valid_time", F.col("interval_datetime").isNotNull()))
+    return dedupe_on_grain(rows, grain, order, range_partition).where("_valid_time")
+
+
 def silver_unit_dispatch(bronze: DataFrame, keep_lineage: bool = False,
                          range_partition: bool = False) -> DataFrame:
     """One dispatch row per (interval, unit): valid time, non-null unit, newest delivery."""
-    rows = dedupe_on_grain(silver_dispatch_rows(bronze), DISPATCH_GRAIN,
-                           DISPATCH_SURVIVOR_ORDER, range_partition)
+    rows = _keep_valid_after(clean_unit_dispatch(bronze), "duid", DISPATCH_GRAIN, DISPATCH_SURVIVOR_ORDER,
+                             range_partition)
     cols = UNIT_DISPATCH_SILVER_COLUMNS + (LINEAGE_COLUMNS if keep_lineage else ())
     return rows.select(*cols)
 
@@ -30,7 +49,7 @@ def silver_unit_dispatch(bronze: DataFrame, keep_lineage: bool = False,
 def silver_region_demand(bronze: DataFrame, keep_lineage: bool = False,
                          range_partition: bool = False) -> DataFrame:
     """One price row per (interval, region): valid time, non-null region, newest delivery."""
-    rows = dedupe_on_grain(clean_region_demand(bronze), DEMAND_GRAIN,
-                           DEMAND_SURVIVOR_ORDER, range_partition)
+    typed = type_interval(cast_measures(bronze, DEMAND_MEASURES))
+    rows = _keep_valid_after(typed, "region_id", DEMAND_GRAIN, DEMAND_SURVIVOR_ORDER, range_partition)
     cols = REGION_DEMAND_SILVER_COLUMNS + (LINEAGE_COLUMNS if keep_lineage else ())
     return rows.select(*cols)

@@ -20,17 +20,15 @@ MARKET_TIME_ZONE = "UTC"
 
 # Settings a job wants on any cluster: adaptive re-planning, skew splitting for
 # hot units or regions, and dynamic partition overwrite so a rerun of one day
-# replaces only that day's partitions. The window group limit is off because
-# the survivor deduplication keeps one row per grain key whose repeats arrive
-# in different files: a limit before the shuffle would sort every input split
-# and drop almost nothing.
+# replaces only that day's partitions. Spark's window group limit stays on: it
+# keeps one survivor per grain key in each input split before the shuffle, so a
+# key repeated millions of times never lands whole in one task.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": MARKET_TIME_ZONE,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 
