@@ -386,6 +386,11 @@ def price_spike_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.price_spike_dispatch(_silver_demand(spark, tables_dir), _silver_dispatch(spark, tables_dir))
 
 
+def unit_ramp_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest rise and fall between back-to-back readings per unit and dispatch date."""
+    return reports.unit_ramp_rates(_silver_dispatch(spark, tables_dir))
+
+
 def region_price_summary_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report A over the stored silver partitions of the query window only."""
     silver = _stored_silver(spark, demand_raw(spark, tables_dir), loads.DEMAND, new_workspace(spark, "window"))

@@ -8,7 +8,7 @@ variants), so the same code serves both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.config import INTERVAL_MINUTES, PRICE_CAP
@@ -176,6 +176,26 @@ def price_spike_dispatch(demand: DataFrame, dispatch: DataFrame, cap: float = PR
         "interval_datetime", "region_id", "rrp", "duid", "dispatch_mw")
 
 
+def unit_ramp_rates(dispatch: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataFrame:
+    """Per (dispatch_date, unit): the largest rise and fall in MW between back-to-back readings
+    (``minutes`` apart) and how many such pairs there were; readings without a value break pairs.
+
+    The window runs per unit and dispatch date, at most one day of readings.
+    """
+    w = Window.partitionBy("duid", "dispatch_date").orderBy("interval_datetime")
+    paired = dispatch.select(
+        "dispatch_date", "duid", "interval_datetime", "dispatch_mw",
+        F.lag("interval_datetime").over(w).alias("_prev_t"), F.lag("dispatch_mw").over(w).alias("_prev_mw"))
+    steps = paired.where(
+        (F.col("interval_datetime") == F.col("_prev_t") + F.expr(f"INTERVAL {minutes} MINUTES"))
+        & F.col("dispatch_mw").isNotNull() & F.col("_prev_mw").isNotNull()
+    ).withColumn("_step", exact(F.col("dispatch_mw")) - exact(F.col("_prev_mw")))
+    return steps.groupBy("dispatch_date", "duid").agg(
+        F.count(F.lit(1)).alias("step_count"),
+        F.round(F.greatest(F.max("_step"), F.lit(0)), 3).cast("double").alias("max_ramp_up_mw"),
+        F.round(F.greatest(-F.min("_step"), F.lit(0)), 3).cast("double").alias("max_ramp_down_mw"))
+
+
 def date_window(df: DataFrame, start: str, end: str, date_col: str = "dispatch_date") -> DataFrame:
     """Rows whose date lies in [start, end]; on a table partitioned by the date this prunes
     the partitions outside the window at planning time."""
