@@ -21,15 +21,23 @@ def _with_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_t", t).withColumn("_d", dispatch_date("_t"))
 
 
+# Aggregations below keep rows without a valid time in their own groups and
+# drop those groups afterwards by this aggregate flag. Filtering on the time
+# itself would be pushed below the projection that parses it, so each row
+# would be parsed twice; an aggregate cannot be pushed down.
+def _valid() -> F.Column:
+    return F.max(F.col("_t").isNotNull()).alias("_valid")
+
+
 def grain_check(raw: DataFrame, key: str, compared: Sequence[str], versions_name: str) -> DataFrame:
     """Grain keys (valid time, non-null ``key``) held by more than one landed row, with how many
     distinct value combinations and files they come in."""
-    rows = _with_time(raw).where(F.col("_t").isNotNull() & F.col(key).isNotNull())
+    rows = _with_time(raw).where(F.col(key).isNotNull())
     return (rows.groupBy(F.col("_t").alias("interval_datetime"), key).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct(F.struct(*compared)).alias(versions_name),
-        F.count_distinct("source_file_name").alias("file_count"))
-        .where(F.col("row_count") > 1))
+        F.count_distinct("source_file_name").alias("file_count"), _valid())
+        .where(F.col("_valid") & (F.col("row_count") > 1)).drop("_valid"))
 
 
 def load_inventory(raw: DataFrame, as_of: str, region_count: bool = False) -> DataFrame:
@@ -47,17 +55,17 @@ def load_inventory(raw: DataFrame, as_of: str, region_count: bool = False) -> Da
 
 def late_rows(raw: DataFrame) -> DataFrame:
     """Landed rows with a valid time counted by load date and days after their dispatch date."""
-    rows = _with_time(raw).where(F.col("_t").isNotNull())
-    return rows.groupBy("ingestion_date", F.datediff("ingestion_date", "_d").alias("lag_days")).agg(
-        F.count(F.lit(1)).alias("row_count"))
+    rows = _with_time(raw)
+    return (rows.groupBy("ingestion_date", F.datediff("ingestion_date", "_d").alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("row_count"), _valid()).where("_valid").drop("_valid"))
 
 
 def affected_dates(raw: DataFrame, key: str = "duid") -> DataFrame:
     """(load date, dispatch date) pairs among rows silver accepts, with their row counts:
     the silver partitions each load must rebuild."""
-    rows = _with_time(raw).where(F.col("_t").isNotNull() & F.col(key).isNotNull())
-    return rows.groupBy("ingestion_date", F.col("_d").alias("dispatch_date")).agg(
-        F.count(F.lit(1)).alias("row_count"))
+    rows = _with_time(raw).where(F.col(key).isNotNull())
+    return (rows.groupBy("ingestion_date", F.col("_d").alias("dispatch_date")).agg(
+        F.count(F.lit(1)).alias("row_count"), _valid()).where("_valid").drop("_valid"))
 
 
 def corrections(raw: DataFrame) -> DataFrame:
@@ -66,15 +74,15 @@ def corrections(raw: DataFrame) -> DataFrame:
     Deliveries are ordered by load date, load time, file and measures with nulls
     last; the kept value is the silver survivor's.
     """
-    rows = _with_time(raw).where(F.col("_t").isNotNull() & F.col("duid").isNotNull())
+    rows = _with_time(raw).where(F.col("duid").isNotNull())
     first_order = F.struct("ingestion_date", "ingested_at", "source_file_name",
                            F.col("dispatch_mw").isNull(), "dispatch_mw",
                            F.col("availability_mw").isNull(), "availability_mw")
     audit = rows.groupBy(F.col("_t").alias("interval_datetime"), "duid").agg(
         F.count_distinct("source_file_name").alias("file_count"),
         F.min_by("dispatch_mw", first_order).alias("first_dispatch_mw"),
-        F.max_by("dispatch_mw", survivor_key(DISPATCH_SURVIVOR_ORDER)).alias("final_dispatch_mw"))
-    return (audit.where(F.col("file_count") >= 2)
+        F.max_by("dispatch_mw", survivor_key(DISPATCH_SURVIVOR_ORDER)).alias("final_dispatch_mw"), _valid())
+    return (audit.where(F.col("_valid") & (F.col("file_count") >= 2)).drop("_valid")
             .withColumn("changed", ~F.col("first_dispatch_mw").eqNullSafe(F.col("final_dispatch_mw"))))
 
 
