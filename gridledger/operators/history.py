@@ -66,11 +66,15 @@ def accepted_copies(snapshots: DataFrame, key: str = "duid",
                      F.lead(date_col).over(w).alias("next_copy_date"))
 
 
+def validity_bounds(df: DataFrame, start: str = HISTORY_SEED_START, end: str = OPEN_END) -> DataFrame:
+    """Adds constant ``effective_from`` and ``effective_to`` timestamps."""
+    return df.withColumns({"effective_from": _ts(start), "effective_to": _ts(end)})
+
+
 def seed_history(snapshot: DataFrame, start: str = HISTORY_SEED_START,
                  tracked: Sequence[str] = TRACKED_ATTRIBUTES) -> DataFrame:
     """Every row of one accepted copy as an open version from ``start``."""
-    return snapshot.select("duid", *tracked, _ts(start).alias("effective_from"),
-                           _ts(OPEN_END).alias("effective_to")).select(*HISTORY_COLUMNS)
+    return validity_bounds(snapshot.select("duid", *tracked), start).select(*HISTORY_COLUMNS)
 
 
 def build_history(snapshots: DataFrame, start: str = HISTORY_SEED_START,

@@ -58,6 +58,11 @@ def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
 
 
+def stamp_ingestion_date(df: DataFrame, on: object = None) -> DataFrame:
+    """Adds the load date: today, or ``on`` when replaying an earlier load."""
+    return df.withColumn("ingestion_date", F.current_date() if on is None else F.lit(on).cast("date"))
+
+
 def stamp_lineage(df: DataFrame, root: str, ingestion_date: object = None,
                   ingested_at: object = None) -> DataFrame:
     """Adds source_file_name (relative to ``root``), ingestion_date and ingested_at.

@@ -131,3 +131,14 @@ def test_top_k_breaks_ties_by_unit(spark, k):
     enriched = spark.createDataFrame(rows, schemas.ENRICHED_DISPATCH)
     got = [r["duid"] for r in reports.top_generators_per_unit(enriched, k=k).collect()]
     assert got == ["P", "Q", "R"][:k]
+
+
+def test_report_orderings(spark):
+    from gridledger.operators.aggregates import select_rename, sort_by_key, sort_within_group
+
+    df = spark.createDataFrame([("R2", "GAS", 10.0), ("R1", "COAL", 5.0), ("R1", "GAS", 50.0), (None, "X", 1.0)],
+                               "region_id string, fuel_type_category string, pct double")
+    assert [r[0] for r in sort_by_key(df, "region_id").collect()] == [None, "R1", "R1", "R2"]
+    assert [(r[0], r[1]) for r in sort_within_group(df, "region_id", "pct").collect()] == [
+        (None, "X"), ("R1", "GAS"), ("R1", "COAL"), ("R2", "GAS")]
+    assert select_rename(df, {"pct": "share", "region_id": "region"}).columns == ["share", "region"]

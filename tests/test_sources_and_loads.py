@@ -158,3 +158,19 @@ def test_stream_silver_equals_batch_load(spark, workdir, small_dir):
     streamed = loads.read_silver(spark, silver, loads.DISPATCH)
     batch = loads.DISPATCH.silver(raw)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_layer_tables_are_created_once(spark, workdir):
+    from gridledger.sources.tables import create_layer_tables
+
+    made = create_layer_tables(spark, workdir)
+    assert create_layer_tables(spark, workdir) == made
+    assert set(spark.table("silver.unit_dispatch_interval").columns) == set(schemas.UNIT_DISPATCH_SILVER.fieldNames())
+    assert "ingestion_date" in spark.table("bronze.unit_dispatch_raw").columns
+
+
+def test_stamp_ingestion_date_replays_a_day(spark):
+    from gridledger.sources.csv import stamp_ingestion_date
+
+    df = stamp_ingestion_date(spark.createDataFrame([(1,)], "x int"), "2024-01-05")
+    assert df.first()["ingestion_date"] == dt.date(2024, 1, 5)
