@@ -2,9 +2,9 @@
 
 The survivor order is total: the latest load date, then load time, then the
 greatest file name, then the greatest measures (NaN above every number, nulls
-last). Because it is total, "keep the maximum" is associative, so merging a new
-batch into already-deduplicated rows gives the same survivor as deduplicating
-everything at once; the incremental loads rely on that.
+last). Because it is total, the survivor does not depend on how rows are split
+into tasks or batches, and the correction audit can name the kept value with a
+``max_by`` on the same order.
 """
 
 from __future__ import annotations
