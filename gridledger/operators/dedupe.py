@@ -33,21 +33,14 @@ def survivor_key(order_by: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_by])
 
 
-def dedupe_on_grain(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                    range_partition: bool = False) -> DataFrame:
+def dedupe_on_grain(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keeps the first row per ``keys`` in survivor order.
 
     One shuffle on the grain keys and a sort within each task; groups are tiny
     (one grain key), so a hot unit or region spreads over many tasks. Spark
     plans the rank-1 filter as a window group limit on both sides of the
     shuffle, so repeats of one key are cut to one row per input split before
-    they move, and a key repeated millions of times stays cheap. With
-    ``range_partition`` the shuffle is a range partitioning on the keys, so a
-    following write partitioned by the first key (dispatch_date) gets contiguous
-    ranges and few files per partition, and needs no extra sort. It costs a
-    sampling pass, so it pays off for loads spanning many dates.
+    they move, and a key repeated millions of times stays cheap.
     """
-    if range_partition:
-        df = df.repartitionByRange(*keys)
     w = Window.partitionBy(*keys).orderBy(*survivor_order(order_by))
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

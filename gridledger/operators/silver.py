@@ -31,10 +31,17 @@ def _keep_valid_after(typed: DataFrame, key: str, grain, order, range_partition:
     grain key, keeps the optimizer from pushing the check below the projection
     that parses the time, which would parse every row twice. Rows without a
     valid time group on their own and are dropped.
+
+    With ``range_partition`` the deduplicated rows are then range-partitioned
+    on the grain, so a write partitioned by dispatch date gets contiguous
+    ranges and few files per date. This comes after the deduplication's own
+    hash shuffle, which cuts a hot key to one row per input split first; a
+    range partitioner could not split a single hot key.
     """
     rows = (typed.where(F.col(key).isNotNull())
             .withColumn("_valid_time", F.col("interval_datetime").isNotNull()))
-    return dedupe_on_grain(rows, grain, order, range_partition).where("_valid_time")
+    kept = dedupe_on_grain(rows, grain, order).where("_valid_time")
+    return kept.repartitionByRange(*grain) if range_partition else kept
 
 
 def silver_unit_dispatch(bronze: DataFrame, keep_lineage: bool = False,
