@@ -376,6 +376,11 @@ def region_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.region_demand_profile(_silver_demand(spark, tables_dir))
 
 
+def region_supply_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intervals where scheduled generation fell short of demand, per region and dispatch date."""
+    return reports.region_supply_shortfall(_silver_demand(spark, tables_dir))
+
+
 def availability_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units dispatched above their availability per dispatch date, over silver dispatch."""
     return reports.availability_shortfall(_silver_dispatch(spark, tables_dir))

@@ -152,6 +152,17 @@ def region_demand_profile(demand: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("interval_count"))
 
 
+def region_supply_shortfall(demand: DataFrame) -> DataFrame:
+    """Per (dispatch_date, region): intervals whose scheduled generation fell short of demand,
+    with the largest and total gap in MW (exact, 2 places); regions never short are absent."""
+    gap = exact(nan_to_null("total_demand_mw")) - exact(nan_to_null("scheduled_generation_mw"))
+    short = demand.withColumn("_gap", gap).where(F.col("_gap") > 0)
+    return short.groupBy("dispatch_date", "region_id").agg(
+        F.count(F.lit(1)).alias("short_intervals"),
+        round_half_up(F.max("_gap")).alias("max_shortfall_mw"),
+        round_half_up(F.sum("_gap")).alias("total_shortfall_mw"))
+
+
 def availability_shortfall(dispatch: DataFrame) -> DataFrame:
     """Per (dispatch_date, unit): readings dispatched above their availability, and the
     largest and total excess in MW (exact, 3 places). Units that never exceed are absent."""
