@@ -60,3 +60,15 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_no_python_evaluation(spark, small_dir, name):
     plan = _plan(getattr(queries, name)(spark, small_dir))
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_enriched_refresh_above_the_broadcast_limit_keeps_rows_and_clusters_dates(spark, small_dir, workdir):
+    facts = queries._silver_dispatch(spark, small_dir)
+    history = queries._history(spark, small_dir)
+    folder = loads.refresh_enriched(facts, history, f"{workdir}/enriched", "v1", max_broadcast_rows=1)
+    stored = spark.read.parquet(folder).select(*loads.schemas.ENRICHED_COLUMNS)
+    direct = loads.enrich(facts, history)
+    assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+    plan = _plan(loads._enriched_for_write(facts, history, 1))
+    assert "rangepartitioning(dispatch_date" in plan
+    assert "rangepartitioning" not in _plan(loads._enriched_for_write(facts, history, 10_000))
