@@ -188,7 +188,7 @@ def demand_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _incremental(spark: SparkSession, raw: DataFrame, feed: loads.Feed) -> DataFrame:
     ws = new_workspace(spark, f"incremental-{feed.name}")
     bronze, silver, index = f"{ws}/bronze/{feed.name}", f"{ws}/silver/{feed.name}", f"{ws}/index/{feed.name}"
-    write_bronze(raw, bronze)
+    write_bronze(raw, bronze, many_days=True)
     loads.replay_loads(spark, bronze, silver, index, feed)
     return loads.read_silver(spark, silver, feed)
 
@@ -474,7 +474,7 @@ def silver_demand_with_mailbox(spark: SparkSession, tables_dir: str) -> DataFram
     """
     ws = new_workspace(spark, "mail-silver")
     bronze, silver, index = f"{ws}/bronze", f"{ws}/silver", f"{ws}/index"
-    write_bronze(demand_raw(spark, tables_dir), bronze)
+    write_bronze(demand_raw(spark, tables_dir), bronze, many_days=True)
     loads.load_silver(read_table(spark, bronze, schemas.REGION_DEMAND_BRONZE), silver, loads.DEMAND, index)
     mail_rows = mail_bronze_rows(mail(spark, tables_dir))
     mail_rows.write.mode("append").partitionBy("ingestion_date").parquet(bronze)

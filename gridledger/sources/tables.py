@@ -60,8 +60,16 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
      .partitionBy(partition_col).format(fmt).save(path))
 
 
-def write_bronze(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Adds landed rows to a bronze table partitioned by load date; rerunning a day replaces it."""
+def write_bronze(df: DataFrame, path: str, fmt: str = "parquet", many_days: bool = False) -> None:
+    """Adds landed rows to a bronze table partitioned by load date; rerunning a day replaces it.
+
+    ``many_days`` is for writing many load dates at once (a backfill): the rows
+    are range-partitioned by load date, file and interval first, so each task
+    writes a contiguous range and few files, and one large day still spreads
+    over several tasks.
+    """
+    if many_days:
+        df = df.repartitionByRange("ingestion_date", "source_file_name", "interval_datetime")
     write_partitioned(df, path, "ingestion_date", fmt)
 
 
