@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import fingerprints, mixing, sharding
+from gridledger.llm import benchmark_overlap as overlap
+from gridledger.llm import fingerprints, mixing, page_text, quality, sharding
+from gridledger.llm import languages as language_model
+from gridledger.llm import token_counts as tokens
+
+TOKEN_LIMIT = 512
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a document is kept from training: a third of them, by a checksum of the key."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1
+
+
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forty contiguous shards of the documents with nearly equal bytes."""
     plan = sharding.shard_plan(table(spark, tables_dir, "documents"), 40)
@@ -32,3 +44,41 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "edited_text", F.expr("concat(left(text, cast(n_chars - n_chars div 2 as int)), left(next_text, cast(n_chars div 2 as int)))"))
     return fingerprints.compare_versions(pairs).select(
         F.col("key").alias("doc_id"), "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, learned from labels of the documents not held out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").select("doc_id", "quality").where(~held_out())
+    model = quality.fit_quality(docs.join(labels, "doc_id"))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    counted = tokens.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the documents not held out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language_model.fit_languages(docs.where(~held_out()))
+    found = language_model.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract_texts(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in benchmark passages, and of which items."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = overlap.find_benchmark(docs, table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
