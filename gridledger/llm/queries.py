@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridledger.llm import benchmark_overlap as overlap
 from gridledger.llm import fingerprints, mixing, page_text, quality, sharding
 from gridledger.llm import languages as language_model
+from gridledger.llm import shingle_join as similar
 from gridledger.llm import token_counts as tokens
 
 TOKEN_LIMIT = 512
@@ -82,3 +83,8 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = overlap.find_benchmark(docs, table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def shingle_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest document it is linked to by texts alike in three of four shingles."""
+    return similar.join_shingles(table(spark, tables_dir, "documents").select("doc_id", "text"))

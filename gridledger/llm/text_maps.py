@@ -22,7 +22,8 @@ def add_from_text(rows: DataFrame, text: str, start: Callable[[], Callable[[list
     named like the new ones are replaced; all others pass through unchanged.
     """
     ship_library(rows.sparkSession)
-    clash = [name for name in rows.columns if name in added and name != text]
+    new = {name.lower() for name in added}
+    clash = [name for name in rows.columns if name.lower() in new and name != text]
     rows = rows.drop(*clash)
     kept = [name for name in rows.columns if name != text or keep_text and text not in added]
     schema = rows.select(*(f"`{name}`" for name in kept)).schema
