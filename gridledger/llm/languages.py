@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from gridledger.llm.text_maps import add_from_text
 
-FEATURES = 4096
-ROWS_PER_LANGUAGE = 1_500  # labelled documents (about) that the classifiers are fitted on
+FEATURES = 2048
+ROWS_PER_LANGUAGE = 1_000  # labelled documents (about) that the classifiers are fitted on
 MAX_LANGUAGES = 200
 UNKNOWN = "und"
 AMBIGUOUS_MARGIN = 0.02
@@ -34,7 +34,7 @@ def ngram_vector(text: str) -> np.ndarray:
         if len(b) < size:
             break
         gram = gram[:-1] * np.uint32(257) + b[size - 1 :]
-        counts += np.bincount((gram * np.uint32(2654435761)) >> np.uint32(20), minlength=FEATURES)
+        counts += np.bincount((gram * np.uint32(2654435761)) >> np.uint32(21), minlength=FEATURES)
     counts = np.sqrt(counts)
     return (counts / (np.linalg.norm(counts) or 1.0)).astype(np.float32)
 
@@ -59,12 +59,16 @@ class LanguageModel:
     def __init__(self, vectors: np.ndarray, languages: Sequence[str]):
         self.names = sorted(set(languages))
         self.code = codewords(len(self.names))
-        x = np.hstack([vectors, np.ones((len(vectors), 1), np.float32)]).astype(np.float64)
         rows = np.array([self.names.index(name) for name in languages])
-        balance = (1 / np.bincount(rows))[rows][:, None]  # each language counts alike
-        y, gram = self.code[rows], x.T @ (x * balance)
-        self.weights = np.linalg.solve(gram + 1e-3 * np.eye(x.shape[1]), x.T @ (y * balance))
-        right = ((x @ self.weights) * y > 0).mean(0)
+        balance = (1 / np.bincount(rows))[rows].astype(np.float32)[:, None]  # each language counts alike
+        y, size = self.code[rows].astype(np.float32), vectors.shape[1] + 1
+        gram, sums = np.eye(size) * 1e-3, np.zeros((size, y.shape[1]))
+        for at in range(0, len(vectors), 500):
+            x = np.pad(vectors[at : at + 500].astype(np.float32), ((0, 0), (0, 1)), constant_values=1)
+            gram += x.T @ (x * balance[at : at + 500])
+            sums += x.T @ (y * balance)[at : at + 500]
+        self.weights = np.linalg.solve(gram, sums).astype(np.float32)
+        right = ((vectors.astype(np.float32) @ self.weights[:-1] + self.weights[-1]) * y > 0).mean(0)
         self.trust = np.log((right + 0.01) / (1.01 - right)).clip(0.01)
 
     def predict(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +92,7 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     chosen = labelled.where(F.pmod(F.xxhash64(F.lit("languages"), key), F.lit(parts)) < F.get(F.array(F.try_element_at(share, F.col(lang))), F.lit(0)))
     rows = add_from_text(chosen.select(F.col(lang).alias("lang"), F.col(text).alias("text")), "text",
                          lambda: lambda texts: [[ngram_vector(t).astype(np.float16).tobytes() for t in texts]], {"vector": pa.binary()}).collect()
-    return LanguageModel(np.stack([np.frombuffer(r.vector, np.float16).astype(np.float32) for r in rows]), [r.lang for r in rows])
+    return LanguageModel(np.stack([np.frombuffer(r.vector, np.float16) for r in rows]), [r.lang for r in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", keep_text: bool = False) -> DataFrame:
