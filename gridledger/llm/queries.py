@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm import benchmark_overlap as overlap
-from gridledger.llm import fingerprints, mixing, page_text, quality, sharding
+from gridledger.llm import fingerprints, mixing, page_text, quality, repeats, sharding
 from gridledger.llm import languages as language_model
 from gridledger.llm import shingle_join as similar
 from gridledger.llm import token_counts as tokens
@@ -88,3 +88,8 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shingle_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest document it is linked to by texts alike in three of four shingles."""
     return similar.join_shingles(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere too."""
+    return repeats.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("kept")
