@@ -184,24 +184,24 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """One row per document: its key, n_bytes, n_removed, n_spans, kept_sha256 and, where something was removed, the bytes kept.
 
     A byte is removed if it lies in a 200-byte string that also starts anywhere else,
-    in the same or another document. Null texts are empty. Keys must be unique; rows with a
-    null key count as elsewhere but stay whole.
+    in the same or another document. Null texts are empty. Keys may be null or repeat:
+    rows are told apart by key and text, and rows equal in both are copies of each other.
     """
     ship_library(docs.sparkSession)
-    named = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    spans = saved(repeated_spans(named).where("key is not null").groupBy("key").agg(F.collect_list(F.struct("at", "windows")).alias("spans")))
+    named = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("key", F.xxhash64("id", "text"))
+    spans = saved(repeated_spans(named.drop("id")).groupBy("key").agg(F.collect_list(F.struct("at", "windows")).alias("spans")))
     columns = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [without_spans(t, s) for t, s in zip(batch.text, batch.spans, strict=True)]
-            yield pd.concat([batch[["key"]], pd.DataFrame(rows, columns=columns, index=batch.index)], axis=1)
+            yield pd.concat([batch[["id"]], pd.DataFrame(rows, columns=columns, index=batch.index)], axis=1)
 
-    kind = named.schema["key"].dataType.simpleString()
-    changed = with_texts(named, spans).mapInPandas(remove, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    kind = named.schema["id"].dataType.simpleString()
+    changed = with_texts(named, spans).mapInPandas(remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     keys = spans.select(F.col("key").alias("_key"))
     if keys.count() <= BROADCAST_KEYS:
         keys = F.broadcast(keys)
     whole = named.join(keys, F.col("key") == F.col("_key"), "left_anti").select(
-        "key", F.octet_length("text").cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"), F.sha2("text", 256), F.lit(None).cast("binary"))
-    return changed.union(whole).withColumnRenamed("key", key)
+        "id", F.octet_length("text").cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"), F.sha2("text", 256), F.lit(None).cast("binary"))
+    return changed.union(whole).withColumnRenamed("id", key)

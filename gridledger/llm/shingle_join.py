@@ -17,7 +17,6 @@ one task are compared block by block. Equal sets count once throughout.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -120,7 +119,8 @@ def verified_links(docs: DataFrame, groups: DataFrame, firsts: DataFrame, key: s
                .select("root", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "node", "tokens"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("node")
+        own = [set_hash(np.frombuffer(t, np.uint64)) for t in group.tokens]  # another where a key repeats with another text
+        group = group[group.node == own].drop_duplicates("node")
         nodes = group.node.to_numpy()
         one, other = similar_pairs([np.frombuffer(t, np.uint64) for t in group.tokens])
         # One edge for each set but the first of its component says as much as all pairs.
@@ -139,7 +139,9 @@ def verified_links(docs: DataFrame, groups: DataFrame, firsts: DataFrame, key: s
 def join_shingles(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key, n_shingles and component_id, the smallest key it is linked to by similar texts.
 
-    Texts without words are linked with nothing. Keys must be unique and not null.
+    Texts without words are linked with nothing. Rows that repeat a key are judged
+    each by its own text. A row without a key gets the component of the texts it
+    equals, or null.
     """
     def start():
         seen: set[int] = set()
