@@ -68,16 +68,25 @@ def max_possible_mwh(capacity: Column | str, intervals: Column | str,
     return _col(capacity) * _col(intervals) * F.lit(minutes / 60.0)
 
 
+def percent(part: Column, total: Column, places: int = 2) -> Column:
+    """100 * part / total of exact decimals, rounded half up once; null when the total is zero.
+
+    A decimal quotient is itself rounded, so the answer is found by whole-number division.
+    """
+    narrow = T.DecimalType(30, 9)
+    p, t = part.try_cast(narrow), F.nullif(total.try_cast(narrow), F.lit(0).cast(narrow))
+    units = F.call_function("div", F.abs(p) * F.lit(200 * 10**places) + F.abs(t), F.abs(t) * F.lit(2))
+    return F.when((p < 0) != (t < 0), -units).otherwise(units).cast("double") / F.lit(float(10**places))
+
+
 def capacity_factor_pct(mwh: Column | str, capacity: Column | str, intervals: Column | str,
                         minutes: int = INTERVAL_MINUTES, places: int = 2) -> Column:
     """100 * energy / (capacity * intervals * minutes / 60), rounded; null unless that
     possible energy is positive. Not clamped to 100: dispatch above capacity shows."""
-    possible = exact(capacity) * _col(intervals).cast(T.DecimalType(20, 0)) * F.lit(minutes)
-    ratio = exact(mwh) * F.lit(100 * 60) / possible
-    return round_half_up(F.when(possible > 0, ratio), places)
+    possible = _col(capacity).try_cast(T.DecimalType(18, 6)) * _col(intervals).cast(T.DecimalType(12, 0)) * F.lit(minutes)
+    return F.when(possible > 0, percent(_col(mwh).try_cast(T.DecimalType(28, 9)) * F.lit(60), possible, places))
 
 
 def share_pct(part: Column | str, total: Column | str, places: int = 2) -> Column:
     """100 * part / total, rounded; null when either is null or the total is zero."""
-    t = exact(total)
-    return round_half_up(F.when(t != 0, exact(part) * F.lit(100) / t), places)
+    return percent(exact(part), exact(total), places)

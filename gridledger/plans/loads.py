@@ -24,6 +24,7 @@ from gridledger.operators.quality import affected_dates
 from gridledger.operators.silver import silver_region_demand, silver_unit_dispatch
 from gridledger.sources.csv import read_csv_declared, stamp_from_manifest, stamp_lineage
 from gridledger.sources.tables import (
+    empty_partition,
     overwrite_table,
     path_exists,
     read_table,
@@ -96,28 +97,35 @@ def incremental_silver_load(spark: SparkSession, bronze_path: str, silver_path:
                             ingestion_date, feed: Feed) -> list:
     """Brings silver up to date with one load date of bronze; returns the dispatch dates rebuilt.
 
-    1. Record the load's (load date, dispatch date, rows) pairs in the index,
-       replacing that load date's entry (so a rerun rewrites the same entry).
-       There is one pair per dispatch date the load touches, a handful, so
-       they are collected once and reused.
-    2. Take the dispatch dates the load touches, and the load dates that hold
-       rows of those dispatch dates.
-    3. Rebuild those dispatch dates from the pruned bronze scan, replacing only
-       their silver partitions; other dates keep their rows.
+    1. Take the dispatch dates the load touches now, or touched when it was last
+       applied, and the load dates that hold rows of those dispatch dates.
+    2. Rebuild those dispatch dates from the pruned bronze scan, replacing only
+       their silver partitions; other dates keep their rows. A date that has no
+       rows any more is emptied.
+    3. Record the load's (load date, dispatch date, rows) pairs in the index,
+       replacing that load date's entry. Coming last, the entry also says that
+       silver holds the load. There is one pair per dispatch date, a handful.
     """
     bronze = read_table(spark, bronze_path, feed.bronze_schema)
     day = F.lit(ingestion_date).cast("date")
     batch_index = affected_dates(bronze.where(F.col("ingestion_date") == day), feed.key)
     entries = batch_index.collect()
-    if not entries:
+    held = {e["dispatch_date"] for e in entries}
+    known = read_table(spark, index_path) if path_exists(spark, index_path) else batch_index.limit(0)
+    before = set(distinct_dates(known.where(F.col("ingestion_date") == day), "dispatch_date"))
+    touched = sorted(held | before)
+    if not touched:
         return []
-    write_partitioned(spark.createDataFrame(entries, batch_index.schema), index_path, "ingestion_date")
-    touched = sorted({e["dispatch_date"] for e in entries})
-    index = read_table(spark, index_path)
-    sources = distinct_dates(index.where(F.col("dispatch_date").isin(touched)), "ingestion_date")
-    rows = bronze.where(F.col("ingestion_date").isin(sources))
-    rebuilt = feed.silver(rows).where(F.col("dispatch_date").isin(touched))
-    write_silver(rebuilt, silver_path)
+    others = (known.where(F.col("dispatch_date").isin(touched) & (F.col("ingestion_date") != day))
+              .select("ingestion_date", "dispatch_date").distinct().collect())
+    rows = bronze.where((F.col("ingestion_date") == day) | F.col("ingestion_date").isin(sorted({r[0] for r in others})))
+    write_silver(feed.silver(rows, range_partition=True).where(F.col("dispatch_date").isin(touched)), silver_path)
+    for gone in before - held - {r[1] for r in others}:
+        empty_partition(read_table(spark, silver_path), silver_path, "dispatch_date", gone)
+    if entries:
+        write_partitioned(spark.createDataFrame(entries, batch_index.schema), index_path, "ingestion_date")
+    else:
+        empty_partition(known, index_path, "ingestion_date", ingestion_date)
     return touched
 
 

@@ -21,6 +21,7 @@ from gridledger.functions.measures import (
     exact_sum,
     max_possible_mwh,
     nan_to_null,
+    percent,
     round_half_up,
     share_pct,
 )
@@ -121,7 +122,7 @@ def top_generators_per_unit(enriched: DataFrame, k: int = 10, minutes: int = INT
         "duid", F.col("_last.station_name").alias("station"), F.col("_last.owner").alias("owner"),
         F.col("_last.fuel_type").alias("fuel_type"), F.col("_last.region_id").alias("region"),
         energy_mwh("_mw", minutes).alias("total_dispatch_mwh"),
-        round_half_up(F.when(F.col("_cap_known") > 0, F.col("_mw_known") * F.lit(100) / F.col("_cap_known")))
+        F.when(F.col("_cap_known") > 0, percent(F.col("_mw_known"), F.col("_cap_known")))
         .alias("capacity_factor_pct"))
     return top_k(scored, "total_dispatch_mwh", k, ["duid"])
 
@@ -166,8 +167,8 @@ def region_supply_shortfall(demand: DataFrame) -> DataFrame:
 def availability_shortfall(dispatch: DataFrame) -> DataFrame:
     """Per (dispatch_date, unit): readings dispatched above their availability, and the
     largest and total excess in MW (exact, 3 places). Units that never exceed are absent."""
-    excess = F.col("dispatch_mw") - F.col("availability_mw")
-    over = dispatch.where(excess > 0).withColumn("_excess", exact(F.col("dispatch_mw")) - exact(F.col("availability_mw")))
+    excess = exact(F.col("dispatch_mw")) - exact(F.col("availability_mw"))  # null for NaN
+    over = dispatch.withColumn("_excess", excess).where(F.col("_excess") > 0)
     return over.groupBy("dispatch_date", "duid").agg(
         F.count(F.lit(1)).alias("readings_over"),
         F.round(F.max("_excess"), 3).cast("double").alias("max_excess_mw"),
@@ -191,14 +192,17 @@ def unit_ramp_rates(dispatch: DataFrame, minutes: int = INTERVAL_MINUTES) -> Dat
     """Per (dispatch_date, unit): the largest rise and fall in MW between back-to-back readings
     (``minutes`` apart) and how many such pairs there were; readings without a value break pairs.
 
-    The window runs per unit and dispatch date, at most one day of readings.
+    The window runs per unit and dispatch date, at most one day of readings and the
+    last one of the day before, so that the step over midnight counts for the new day.
     """
-    w = Window.partitionBy("duid", "dispatch_date").orderBy("interval_datetime")
-    paired = dispatch.select(
-        "dispatch_date", "duid", "interval_datetime", "dispatch_mw",
+    w = Window.partitionBy("duid", "_day").orderBy("interval_datetime")
+    follows = F.to_date(F.col("interval_datetime") + F.expr(f"INTERVAL {minutes} MINUTES"))
+    days = F.explode(F.array_distinct(F.array("dispatch_date", follows)))
+    paired = dispatch.select("dispatch_date", "duid", "interval_datetime", "dispatch_mw", days.alias("_day")).select(
+        "dispatch_date", "_day", "duid", "interval_datetime", "dispatch_mw",
         F.lag("interval_datetime").over(w).alias("_prev_t"), F.lag("dispatch_mw").over(w).alias("_prev_mw"))
     steps = paired.where(
-        (F.col("interval_datetime") == F.col("_prev_t") + F.expr(f"INTERVAL {minutes} MINUTES"))
+        (F.col("_day") == F.col("dispatch_date")) & (F.col("interval_datetime") == F.col("_prev_t") + F.expr(f"INTERVAL {minutes} MINUTES"))
         & F.col("dispatch_mw").isNotNull() & F.col("_prev_mw").isNotNull()
     ).withColumn("_step", exact(F.col("dispatch_mw")) - exact(F.col("_prev_mw")))
     return steps.groupBy("dispatch_date", "duid").agg(

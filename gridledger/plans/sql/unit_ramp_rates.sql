@@ -11,7 +11,7 @@ paired AS (
   SELECT dispatch_date, duid, interval_datetime, dispatch_mw,
          lag(interval_datetime) OVER w AS prev_t, lag(dispatch_mw) OVER w AS prev_mw
   FROM silver_dispatch
-  WINDOW w AS (PARTITION BY duid, dispatch_date ORDER BY interval_datetime)
+  WINDOW w AS (PARTITION BY duid ORDER BY interval_datetime)
 ), steps AS (
   SELECT dispatch_date, duid, CAST(dispatch_mw AS DECIMAL(38, 12)) - CAST(prev_mw AS DECIMAL(38, 12)) AS step
   FROM paired

@@ -18,9 +18,8 @@ from pyspark.sql import SparkSession
 
 MARKET_TIME_ZONE = "UTC"
 
-# Settings a job wants on any cluster: adaptive re-planning, skew splitting for
-# hot units or regions, and dynamic partition overwrite so a rerun of one day
-# replaces only that day's partitions. Spark's window group limit stays on: it
+# Settings a job wants on any cluster: adaptive re-planning and skew splitting for
+# hot units or regions. Spark's window group limit stays on: it
 # keeps one survivor per grain key in each input split before the shuffle, so a
 # key repeated millions of times never lands whole in one task.
 RECOMMENDED_SETTINGS = {
@@ -28,7 +27,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -48,7 +46,7 @@ def build_session(master: str = "local[*]", app_name: str = "gridledger",
 
 
 def apply_market_settings(spark: SparkSession) -> None:
-    """Pin the session to market wall-clock time and dynamic partition overwrite."""
+    """Pin the session to market wall-clock time and adaptive execution."""
     for k, v in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)

@@ -50,12 +50,14 @@ def write_csv_files(df: DataFrame, root: str, path_col: str, columns: list[str],
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
     parts = df.select(*columns, F.col(path_col).alias("_path"), *(order_by or []))
     ordered = parts.repartition("_path").sortWithinPartitions("_path", *(order_by or []))
-    (ordered.select(*columns, "_path").write.options(**CSV_OPTIONS).partitionBy("_path")
+    (ordered.select(*columns, "_path").write.options(**CSV_OPTIONS).option("maxRecordsPerFile", 0).partitionBy("_path")
      .mode("overwrite").csv(staging))
     written = []
     for folder in [n for n in list_children(spark, staging) if n.startswith("_path=")]:
         rel = unquote(folder[len("_path="):])
         part = [n for n in list_children(spark, f"{staging}/{folder}") if n.startswith("part-")]
+        if len(part) != 1:
+            raise RuntimeError(f"{rel} was written as {len(part)} files, not one")
         target = f"{root}/{rel}"
         if path_exists(spark, target):
             delete_path(spark, target)

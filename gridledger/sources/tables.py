@@ -78,6 +78,12 @@ def write_silver(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     write_partitioned(df, path, "dispatch_date", fmt)
 
 
+def empty_partition(table: DataFrame, path: str, partition_col: str, value, fmt: str = "parquet") -> None:
+    """Replaces one partition of the stored table at ``path`` by one without rows."""
+    nothing = table.sparkSession.createDataFrame([], table.drop(partition_col).schema)
+    overwrite_table(nothing, f"{path}/{partition_col}={value}", fmt)
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replaces a whole table; ``df`` must not read ``path``."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt).save(path)
