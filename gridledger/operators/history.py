@@ -182,6 +182,19 @@ def latest_change(history: DataFrame) -> object:
     return max(vals) if vals else None
 
 
+def checked_actions(history: DataFrame, snapshot: DataFrame, at: str,
+                    tracked: Sequence[str] = TRACKED_ATTRIBUTES) -> DataFrame:
+    """What merging one copy at ``at`` writes; raises SnapshotRejected for a copy that must not be merged."""
+    check_snapshot(snapshot)
+    actions = merge_actions(history, snapshot, at, tracked)
+    if not actions.isEmpty():
+        at_ts = snapshot.sparkSession.range(1).select(_ts(at).alias("t")).first()["t"]
+        last = latest_change(history)
+        if last is not None and at_ts <= last:
+            raise SnapshotRejected(f"change at {at} is not after the latest recorded change {last}")
+    return actions
+
+
 def merge_snapshot(history: DataFrame, snapshot: DataFrame, at: str,
                    tracked: Sequence[str] = TRACKED_ATTRIBUTES) -> DataFrame:
     """History after applying one accepted copy at instant ``at``.
@@ -193,15 +206,9 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, at: str,
     with null or repeated units. The checks run small aggregations over the
     dimension, never over facts.
     """
-    check_snapshot(snapshot)
-    actions = merge_actions(history, snapshot, at, tracked)
+    actions = checked_actions(history, snapshot, at, tracked)
     if actions.isEmpty():
         return history
-    spark = snapshot.sparkSession
-    at_ts = spark.range(1).select(_ts(at).alias("t")).first()["t"]
-    last = latest_change(history)
-    if last is not None and at_ts <= last:
-        raise SnapshotRejected(f"change at {at} is not after the latest recorded change {last}")
     closed = actions.where(F.col("action") == "closed").select("duid", "effective_from",
                                                                F.col("effective_to").alias("_closed_to"))
     kept = (history.join(closed, ["duid", "effective_from"], "left")

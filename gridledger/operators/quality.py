@@ -71,13 +71,11 @@ def affected_dates(raw: DataFrame, key: str = "duid") -> DataFrame:
 def corrections(raw: DataFrame) -> DataFrame:
     """Readings delivered in two or more files, with the first delivered and the kept value.
 
-    Deliveries are ordered by load date, load time, file and measures with nulls
-    last; the kept value is the silver survivor's.
+    Deliveries are ordered by load date, load time, file and measures, nulls before
+    all numbers; the last one is the silver survivor.
     """
     rows = _with_time(raw).where(F.col("duid").isNotNull())
-    first_order = F.struct("ingestion_date", "ingested_at", "source_file_name",
-                           F.col("dispatch_mw").isNull(), "dispatch_mw",
-                           F.col("availability_mw").isNull(), "availability_mw")
+    first_order = F.struct("ingestion_date", "ingested_at", "source_file_name", "dispatch_mw", "availability_mw")
     audit = rows.groupBy(F.col("_t").alias("interval_datetime"), "duid").agg(
         F.count_distinct("source_file_name").alias("file_count"),
         F.min_by("dispatch_mw", first_order).alias("first_dispatch_mw"),

@@ -239,12 +239,16 @@ def generator_change_classify(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def generator_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The versions that merging the newest accepted copy closes and opens (none without one)."""
+    """The versions that merging the newest accepted copy closes and opens (none without one).
+
+    A copy with no other before it seeds the history.
+    """
     latest, before, day = _latest_and_before(spark, tables_dir)
     if day is None:
         return hist.merge_actions(before, latest, hist.OPEN_END).limit(0)
-    hist.check_snapshot(latest)
-    return hist.merge_actions(before, latest, f"{day} 00:00:00")
+    if before.isEmpty():
+        return hist.seed_history(latest).select(F.lit("opened").alias("action"), "*")
+    return hist.checked_actions(before, latest, f"{day} 00:00:00")
 
 
 def owner_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

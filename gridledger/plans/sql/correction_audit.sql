@@ -3,7 +3,7 @@ WITH rows AS (
 ), firsts AS (
   SELECT t, duid, dispatch_mw AS first_dispatch_mw FROM rows
   QUALIFY row_number() OVER (PARTITION BY t, duid ORDER BY ingestion_date, ingested_at, source_file_name,
-      dispatch_mw ASC NULLS LAST, availability_mw ASC NULLS LAST) = 1
+      dispatch_mw ASC NULLS FIRST, availability_mw ASC NULLS FIRST) = 1
 ), finals AS (
   SELECT t, duid, dispatch_mw AS final_dispatch_mw FROM rows
   QUALIFY row_number() OVER (PARTITION BY t, duid ORDER BY ingestion_date DESC, ingested_at DESC,
