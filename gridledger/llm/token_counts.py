@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
-import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +29,22 @@ SAMPLE_ROWS = 2_000  # documents (about) whose pieces fill the table; it changes
 TABLE_PIECES = 50_000
 CACHE_PIECES = 300_000
 
-# The pieces of a byte-level tokenizer, and the characters that every Unicode
-# version puts in the same class; texts with others are encoded whole.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-UNSURE = regex.compile(r"[^\t\n\r -~\xa0-ɏΑ-ΡΣ-ϿЀ-ԯ‐-‧‰-⁞€"
-                       r"ぁ-ゖァ-ヺ一-龥가-힣]")
+# Characters that every Unicode version puts in the same class; texts with others are encoded whole.
+UNSURE = re.compile(r"[^\t\n\r -~\xa0-ɏΑ-ΡΣ-ϿЀ-ԯ‐-‧‰-⁞€"
+                    r"ぁ-ゖァ-ヺ一-龥가-힣]")
+
+
+def character_ranges(kind: str) -> str:
+    """The characters of a Unicode category (L letters, N numbers) as ranges for a pattern."""
+    codes = [code for code in range(0x10000) if unicodedata.category(chr(code))[0] == kind]
+    firsts = [code for before, code in zip([-1, *codes], codes, strict=False) if code != before + 1]
+    lasts = [code for code, after in zip(codes, [*codes[1:], -1], strict=True) if after != code + 1]
+    return "".join(f"\\u{first:04x}-\\u{last:04x}" for first, last in zip(firsts, lasts, strict=True))
+
+
+LETTERS, NUMBERS = character_ranges("L"), character_ranges("N")
+# The pieces into which a byte-level tokenizer cuts a text.
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^\s{LETTERS}{NUMBERS}]+|\s+(?!\S)|\s+")
 
 
 def byte_level(settings: dict) -> bool:
@@ -51,8 +65,8 @@ class Lengths(dict):
         self.tokenizer.no_padding()
         parsed = json.loads(settings)
         self.by_piece = byte_level(parsed)
-        special = [regex.escape(t["content"]) for t in sorted(parsed.get("added_tokens", []), key=lambda t: -len(t["content"]))]
-        self.special = regex.compile("|".join(special)) if special else None
+        special = [re.escape(t["content"]) for t in sorted(parsed.get("added_tokens", []), key=lambda t: -len(t["content"]))]
+        self.special = re.compile("|".join(special)) if special else None
         self.update(frequent)
 
     def __missing__(self, piece: str) -> int:
@@ -73,6 +87,12 @@ class Lengths(dict):
         return len(parts) - 1 + sum(sum(map(self.__getitem__, PIECES.findall(part))) for part in parts)
 
 
+@lru_cache(maxsize=1)
+def worker_lengths(shared: Broadcast) -> Lengths:
+    """The table and cache of this worker process, kept for its later tasks."""
+    return Lengths(*shared.value)
+
+
 def frequent_pieces(docs: DataFrame, text: str) -> list[str]:
     """The most frequent pieces of a bounded sample of documents, merged from each task's own counts."""
     ship_library(docs.sparkSession)
@@ -107,7 +127,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", colum
 
     def start():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        lengths = Lengths(*shared.value)
+        lengths = worker_lengths(shared)
 
         def run(texts: list[str | None]) -> tuple:
             return [len((value or "").encode()) for value in texts], [lengths.count(value or "") for value in texts]
