@@ -3,7 +3,8 @@
 A byte-level tokenizer first cuts a text into pieces and encodes each alone, so a
 text's count is the sum over its pieces. A small table of frequent pieces and
 their lengths is broadcast; what it lacks is encoded once by each worker and kept
-in a bounded cache. No piece is ever shuffled.
+in a bounded cache. No piece is ever shuffled. Where the tokenizer's merges allow it,
+tiktoken encodes the missing pieces, which is several times as fast for short ones.
 """
 
 from __future__ import annotations
@@ -54,10 +55,28 @@ def byte_level(settings: dict) -> bool:
     return settings.get("normalizer") is None and cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space") and plain
 
 
+def merge_ranks(settings: dict) -> dict[bytes, int] | None:
+    """The bytes of every token with its rank, or null unless tokens are numbered in the order in which pairs merge."""
+    model = settings["model"]
+    plain = model.get("type") == "BPE" and not any(model.get(name) for name in ("dropout", "ignore_merges", "byte_fallback", "continuing_subword_prefix", "end_of_word_suffix"))
+    if not plain:
+        return None
+    # Printable Latin-1 characters stand for their own byte, those from 256 on for the other bytes in turn.
+    shown = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xAD)]
+    letters = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    special = {t["content"] for t in settings.get("added_tokens", [])}
+    tokens = {token: rank for token, rank in vocabulary.items() if token not in special}
+    ordered = all(a < b for a, b in zip(merged, merged[1:], strict=False)) and len(tokens) == len(merged) + 256
+    return {bytes(letters[c] for c in token): rank for token, rank in tokens.items()} if ordered else None
+
+
 class Lengths(dict):
     """Piece to number of tokens; encodes a missing piece and keeps it until the cache is full."""
 
     def __init__(self, settings: str, frequent: dict[str, int]):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer, self.frequent = Tokenizer.from_str(settings), frequent
@@ -65,6 +84,8 @@ class Lengths(dict):
         self.tokenizer.no_padding()
         parsed = json.loads(settings)
         self.by_piece = byte_level(parsed)
+        ranks = merge_ranks(parsed) if self.by_piece else None
+        self.merger = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}) if ranks else None
         special = [re.escape(t["content"]) for t in sorted(parsed.get("added_tokens", []), key=lambda t: -len(t["content"]))]
         self.special = re.compile("|".join(special)) if special else None
         self.update(frequent)
@@ -73,7 +94,7 @@ class Lengths(dict):
         if len(self) >= len(self.frequent) + CACHE_PIECES:
             self.clear()
             self.update(self.frequent)
-        self[piece] = n = self.encoded(piece)
+        self[piece] = n = len(self.merger.encode_ordinary(piece)) if self.merger else self.encoded(piece)
         return n
 
     def encoded(self, text: str) -> int:
@@ -122,7 +143,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", colum
     with open(tokenizer_file, encoding="utf-8") as file:
         settings = file.read()
     known = Lengths(settings, {})
-    table = {piece: known.encoded(piece) for piece in frequent_pieces(docs, text)} if known.by_piece else {}
+    table = {piece: known[piece] for piece in frequent_pieces(docs, text)} if known.by_piece else {}
     shared = docs.sparkSession.sparkContext.broadcast((settings, table))
 
     def start():
