@@ -28,7 +28,3 @@ DISPATCH_FILE_NAME = "raw_unit_dispatch.csv"
 # Landing prefixes of the two feeds, relative to the landing root.
 REGION_LANDING_PREFIX = "raw/market/region_demand"
 DISPATCH_LANDING_PREFIX = "raw/market/unit_dispatch"
-
-# Largest dimension (rows) that the point-in-time join broadcasts; above it the
-# join shuffles both sides and relies on adaptive skew handling.
-BROADCAST_MAX_ROWS = 2_000_000

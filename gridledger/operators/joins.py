@@ -7,23 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.config import BROADCAST_MAX_ROWS
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def point_in_time_join(facts: DataFrame, history: DataFrame, attrs: Sequence[str],
                        key: str = "duid", time_col: str = "interval_datetime",
-                       max_broadcast_rows: int = BROADCAST_MAX_ROWS,
                        matched_flag: str | None = None) -> DataFrame:
     """Left join attaching the version with the same ``key`` and
     ``effective_from <= time < effective_to``; unmatched facts keep null attributes.
 
     The equality on the key keeps this a hash join with the range as a residual
-    condition. The history is broadcast only after a row-count check; a larger
+    condition. Spark broadcasts the history if its size in bytes allows; a larger
     one is shuffled with the facts and adaptive execution splits a hot key. With
     non-overlapping versions each fact matches at most once, so the fact count
     is kept. ``matched_flag`` names an optional boolean column telling whether a
@@ -31,8 +23,6 @@ def point_in_time_join(facts: DataFrame, history: DataFrame, attrs: Sequence[str
     """
     dim = history.select(F.col(key).alias("_dim_key"), *attrs, F.col("effective_from").alias("_from"),
                          F.col("effective_to").alias("_to"))
-    if fits_broadcast(history, max_broadcast_rows):
-        dim = F.broadcast(dim)
     t = F.col(time_col)
     cond = (F.col(key) == F.col("_dim_key")) & (t >= F.col("_from")) & (t < F.col("_to"))
     fact_cols = [c for c in facts.columns if c not in attrs]

@@ -31,13 +31,15 @@ def _valid() -> F.Column:
 
 def grain_check(raw: DataFrame, key: str, compared: Sequence[str], versions_name: str) -> DataFrame:
     """Grain keys (valid time, non-null ``key``) held by more than one landed row, with how many
-    distinct value combinations and files they come in."""
+    distinct value combinations and files they come in.
+
+    A plain count finds the repeated keys; only their rows are compared."""
     rows = _with_time(raw).where(F.col(key).isNotNull())
-    return (rows.groupBy(F.col("_t").alias("interval_datetime"), key).agg(
+    repeated = rows.groupBy("_t", key).agg(F.count(F.lit(1)).alias("_n"), _valid()).where("_valid and _n > 1")
+    return (rows.join(repeated, ["_t", key], "left_semi").groupBy(F.col("_t").alias("interval_datetime"), key).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct(F.struct(*compared)).alias(versions_name),
-        F.count_distinct("source_file_name").alias("file_count"), _valid())
-        .where(F.col("_valid") & (F.col("row_count") > 1)).drop("_valid"))
+        F.count_distinct("source_file_name").alias("file_count")))
 
 
 def load_inventory(raw: DataFrame, as_of: str, region_count: bool = False) -> DataFrame:
@@ -72,16 +74,19 @@ def corrections(raw: DataFrame) -> DataFrame:
     """Readings delivered in two or more files, with the first delivered and the kept value.
 
     Deliveries are ordered by load date, load time, file and measures, nulls before
-    all numbers; the last one is the silver survivor.
+    all numbers; the last one is the silver survivor. Readings whose files all have
+    one name hash are set aside first, so few rows are ordered.
     """
     rows = _with_time(raw).where(F.col("duid").isNotNull())
+    file = F.when(F.col("source_file_name").isNotNull(), F.xxhash64("source_file_name"))
+    several = rows.groupBy("_t", "duid").agg(F.min(file).alias("_low"), F.max(file).alias("_high"), _valid()).where("_valid and _low <> _high")
+    rows = rows.join(several, ["_t", "duid"], "left_semi")
     first_order = F.struct("ingestion_date", "ingested_at", "source_file_name", "dispatch_mw", "availability_mw")
     audit = rows.groupBy(F.col("_t").alias("interval_datetime"), "duid").agg(
         F.count_distinct("source_file_name").alias("file_count"),
         F.min_by("dispatch_mw", first_order).alias("first_dispatch_mw"),
-        F.max_by("dispatch_mw", survivor_key(DISPATCH_SURVIVOR_ORDER)).alias("final_dispatch_mw"), _valid())
-    return (audit.where(F.col("_valid") & (F.col("file_count") >= 2)).drop("_valid")
-            .withColumn("changed", ~F.col("first_dispatch_mw").eqNullSafe(F.col("final_dispatch_mw"))))
+        F.max_by("dispatch_mw", survivor_key(DISPATCH_SURVIVOR_ORDER)).alias("final_dispatch_mw"))
+    return (audit.withColumn("changed", ~F.col("first_dispatch_mw").eqNullSafe(F.col("final_dispatch_mw"))))
 
 
 def reconcile_bronze_silver(raw: DataFrame, key: str = "duid") -> DataFrame:

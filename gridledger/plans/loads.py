@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger import schemas
-from gridledger.config import BROADCAST_MAX_ROWS
-from gridledger.operators.joins import fits_broadcast, point_in_time_join
+from gridledger.operators.joins import point_in_time_join
 from gridledger.operators.quality import affected_dates
 from gridledger.operators.silver import silver_region_demand, silver_unit_dispatch
 from gridledger.sources.csv import read_csv_declared, stamp_from_manifest, stamp_lineage
@@ -145,42 +144,34 @@ def read_silver(spark: SparkSession, silver_path: str, feed: Feed) -> DataFrame:
     return read_table(spark, silver_path).select(*feed.silver_schema.fieldNames())
 
 
-def enrich(facts: DataFrame, history: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Each silver reading with the generator version valid at its time; unmatched readings
     keep null attributes. Region comes from the reading, fuel from the version."""
     attrs = ["station_name", "fuel_type", "owner", "registered_capacity_mw"]
-    joined = point_in_time_join(facts.drop("fuel_type"), history, attrs, max_broadcast_rows=max_broadcast_rows)
+    joined = point_in_time_join(facts.drop("fuel_type"), history, attrs)
     return joined.select(*schemas.ENRICHED_COLUMNS)
 
 
-def _enriched_for_write(facts: DataFrame, history: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    """The enriched rows, laid out so a write partitioned by dispatch date makes few files.
+def _enriched_for_write(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """The enriched rows, gathered by dispatch date so that a write partitioned by it makes few files.
 
-    With a broadcast history each task keeps its silver split, one dispatch
-    date, so nothing is needed. A history above the broadcast limit is joined
-    by a shuffle on the unit, which mixes dates in every task; the rows are
-    then range-partitioned by (dispatch_date, duid) before the write.
+    Adaptive execution splits a date too large for one task and joins small ones.
     """
-    rows = enrich(facts, history, max_broadcast_rows)
-    if fits_broadcast(history, max_broadcast_rows):
-        return rows
-    return rows.repartitionByRange("dispatch_date", "duid")
+    return enrich(facts, history).hint("rebalance", "dispatch_date")
 
 
-def refresh_enriched(facts: DataFrame, history: DataFrame, enriched_root: str, version: str,
-                     max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> str:
+def refresh_enriched(facts: DataFrame, history: DataFrame, enriched_root: str, version: str) -> str:
     """Stores the enriched join in full as a new version; reports read the newest committed one.
 
     The previous version stays readable until this write commits.
     """
     folder = f"{enriched_root}/{version}"
-    (_enriched_for_write(facts, history, max_broadcast_rows).write.mode("overwrite")
+    (_enriched_for_write(facts, history).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("dispatch_date").parquet(folder))
     return folder
 
 
-def refresh_enriched_dates(facts: DataFrame, history: DataFrame, enriched_path: str, dates: list | None,
-                           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> None:
+def refresh_enriched_dates(facts: DataFrame, history: DataFrame, enriched_path: str, dates: list | None) -> None:
     """Rewrites the enriched table's partitions for ``dates`` (every date when None).
 
     The fact scan is pruned to those dispatch dates; other partitions keep
@@ -188,7 +179,7 @@ def refresh_enriched_dates(facts: DataFrame, history: DataFrame, enriched_path:
     versions valid at their times changed.
     """
     rows = facts if dates is None else facts.where(F.col("dispatch_date").isin(sorted(dates)))
-    write_partitioned(_enriched_for_write(rows, history, max_broadcast_rows), enriched_path, "dispatch_date")
+    write_partitioned(_enriched_for_write(rows, history), enriched_path, "dispatch_date")
 
 
 def store_history(history: DataFrame, history_root: str, version: str) -> str:

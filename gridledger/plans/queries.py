@@ -350,6 +350,11 @@ def top_generators_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("top_10_generators_by_dispatch_volume_v")
 
 
+def ordered_gold_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three gold reports as one pack, every line numbered in reading order."""
+    return reports.report_pack(_silver_demand(spark, tables_dir), _silver_dispatch(spark, tables_dir), _enriched(spark, tables_dir))
+
+
 def top_generators_per_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report C at one row per unit."""
     return reports.top_generators_per_unit(_enriched(spark, tables_dir))

@@ -8,9 +8,10 @@ variants), so the same code serves both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger import schemas
 from gridledger.config import INTERVAL_MINUTES, PRICE_CAP
 from gridledger.functions.categories import fuel_category
 from gridledger.functions.measures import (
@@ -106,6 +107,27 @@ def top_generators(enriched: DataFrame, k: int = 10, minutes: int = INTERVAL_MIN
                          F.col("region_id").alias("region"), "total_dispatch_mwh", "capacity_factor_pct")
 
 
+def report_pack(demand: DataFrame, dispatch: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The three gold reports as one, each line numbered in its report's order.
+
+    A is sorted by region; B by region, then share descending, then category; C by energy
+    descending with the ties of `top_generators`. Columns that a report lacks are null.
+    """
+    def numbered(report: str, rows: DataFrame, *order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("report").orderBy(*order))
+        return rows.withColumn("report", F.lit(report)).withColumn("position", place)
+
+    region = F.col("region_id").asc_nulls_first()
+    share = F.col("percentage_of_total_regional_dispatch").desc_nulls_last()
+    prices = numbered("A", region_price_summary(demand), region)
+    mix = numbered("B", generation_mix(dispatch), region, share, F.col("fuel_type_category").asc_nulls_first())
+    leaders = numbered("C", top_k(unit_dispatch_totals(enriched), "total_dispatch_mwh", 10, UNIT_GROUP),
+                       F.col("total_dispatch_mwh").desc_nulls_last(), *(F.col(c).asc_nulls_last() for c in UNIT_GROUP))
+    pack = prices.unionByName(mix, True).unionByName(leaders.withColumnRenamed("station_name", "station"), True)
+    return pack.select("report", "position", *schemas.REGION_PRICE_SUMMARY.fieldNames(), *schemas.GENERATION_MIX.fieldNames()[1:],
+                       "station", "owner", "fuel_type", "total_dispatch_mwh", "capacity_factor_pct")
+
+
 def top_generators_per_unit(enriched: DataFrame, k: int = 10, minutes: int = INTERVAL_MINUTES) -> DataFrame:
     """The ``k`` units with the most energy, one row per unit whatever its history.
 
@@ -113,11 +135,13 @@ def top_generators_per_unit(enriched: DataFrame, k: int = 10, minutes: int = INT
     100 * MW / capacity summed over readings with a known capacity, rounded once.
     """
     known = F.col("registered_capacity_mw").isNotNull()
-    per_unit = enriched.groupBy("duid").agg(
-        exact_sum("dispatch_mw").alias("_mw"),
-        F.max_by(F.struct("station_name", "owner", "fuel_type", "region_id"), "interval_datetime").alias("_last"),
+    attributes = ("station_name", "owner", "fuel_type", "region_id")
+    per_version = enriched.groupBy("duid", *attributes).agg(  # a few rows a unit, so only those are sorted
+        exact_sum("dispatch_mw").alias("_mw"), F.max("interval_datetime").alias("_at"),
         exact_sum(F.when(known, F.col("dispatch_mw"))).alias("_mw_known"),
         exact_sum(F.when(known, F.col("registered_capacity_mw"))).alias("_cap_known"))
+    per_unit = per_version.groupBy("duid").agg(
+        F.max_by(F.struct(*attributes), "_at").alias("_last"), *(F.sum(c).alias(c) for c in ("_mw", "_mw_known", "_cap_known")))
     scored = per_unit.select(
         "duid", F.col("_last.station_name").alias("station"), F.col("_last.owner").alias("owner"),
         F.col("_last.fuel_type").alias("fuel_type"), F.col("_last.region_id").alias("region"),

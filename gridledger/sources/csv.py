@@ -4,20 +4,20 @@
   data; for exploration only).
 - ``read_csv_declared``: the declared schema, with the header checked against
   the declared names so swapped columns fail instead of loading by position.
-- ``scan_csv_checked``: a whole landing tree with the declared schema in one
-  pass; files whose header differs are skipped and reported, not read.
+- ``scan_csv_checked``: a whole landing tree with the declared schema; files
+  whose header differs are skipped and reported.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridledger.operators.joins import fits_broadcast
-
 # Reader and writer options that keep text exact: no trimming, null as an empty
 # field, NaN spelt NaN, UTF-8.
 CSV_OPTIONS = {
@@ -85,14 +85,11 @@ def stamp_from_manifest(df: DataFrame, root: str, manifest: DataFrame, ingestion
     (source_file_name, ingestion_date, ingested_at), as when replaying recorded loads.
 
     A file the manifest does not list gets ``ingestion_date``/``ingested_at``,
-    or the current clock. The manifest has one row per file; it is broadcast
-    after a size check.
+    or the current clock. The manifest has one row per file.
     """
     rel = df.withColumn("source_file_name", relative_path(root, F.col("_metadata.file_path")))
     m = manifest.select("source_file_name", F.col("ingestion_date").alias("_m_date"),
                         F.col("ingested_at").alias("_m_at"))
-    if fits_broadcast(m):
-        m = F.broadcast(m)
     default_date = F.current_date() if ingestion_date is None else F.lit(ingestion_date).cast("date")
     default_at = F.current_timestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp")
     return (rel.join(m, "source_file_name", "left")
@@ -113,34 +110,25 @@ def _header_text_ok(header: Column, schema: T.StructType) -> Column:
 
 def scan_csv_checked(spark: SparkSession, root: str, schema: T.StructType,
                      glob: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """All CSV files under ``root`` typed by ``schema``, in one pass over their lines.
+    """All CSV files under ``root`` typed by ``schema``, but for those with another header.
 
     Returns (rows, rejected): rows of files whose first line is exactly the
     declared header, with ``source_file_name`` relative to ``root``; and one row
-    per other file (source_file_name, header) for reporting. The first line of
-    a file is the first line of its first split, found by the order in which a
-    task reads its lines; rows are parsed by the declared header's order only
-    after that check.
+    per other file (source_file_name, header) for reporting. Headers are checked
+    first, in the split that starts a file; only accepted files are then read as CSV.
     """
     reader = spark.read.option("lineSep", "\n")
     reader = reader.option("recursiveFileLookup", "true") if glob is None else reader
     lines = (reader.text(root if glob is None else f"{root}/{glob}")
-             .select(F.regexp_replace("value", "\r$", "").alias("value"),
-                     F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_pos")))
-    firsts = (lines.where(F.col("_block") == 0).groupBy("_file")
-              .agg(F.min_by("value", "_pos").alias("header"), F.min("_pos").alias("_header_pos"))
-              .withColumn("_ok", _header_text_ok(F.col("header"), schema)))
-    good = firsts.where("_ok").select("_file", "_header_pos")
-    if fits_broadcast(good):
-        good = F.broadcast(good)
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
-    data = (lines.join(good, "_file")
-            .where((F.col("_pos") != F.col("_header_pos")) & (F.col("value") != ""))
-            .select(F.from_csv("value", ddl, opts).alias("_row"), "_file"))
-    rows = data.select("_row.*", relative_path(root, F.col("_file")).alias("source_file_name"))
-    rejected = firsts.where(~F.col("_ok")).select(relative_path(root, F.col("_file")).alias("source_file_name"),
-                                                  "header")
-    return rows, rejected
+             .select(F.regexp_replace("value", "\r$", "").alias("value"), F.col("_metadata.file_path").alias("_file"),
+                     F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_pos")))
+    firsts = lines.where(F.col("_block") == 0).groupBy("_file").agg(F.min_by("value", "_pos").alias("header"))
+    name = relative_path(root, F.col("_file")).alias("source_file_name")
+    checked = firsts.select("_file", name, "header", _header_text_ok(F.col("header"), schema).alias("_ok")).collect()  # one row a file
+    rejected = spark.createDataFrame([(r["source_file_name"], r["header"]) for r in checked if not r["_ok"]],
+                                     "source_file_name string, header string")
+    good = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(r["_file"])) for r in checked if r["_ok"]]
+    if not good:
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("source_file_name", T.StringType())])), rejected
+    rows = read_csv_declared(spark, good, schema)
+    return rows.select(*schema.fieldNames(), relative_path(root, F.col("_metadata.file_path")).alias("source_file_name")), rejected

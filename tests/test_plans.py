@@ -28,14 +28,14 @@ def test_point_in_time_join_broadcasts_the_small_history(spark, small_dir):
     assert joins and all("BroadcastHashJoin" in line for line in joins)
 
 
-def test_point_in_time_join_shuffles_a_history_above_the_limit(spark, small_dir):
+def test_point_in_time_join_shuffles_a_history_above_the_size_limit(spark, small_dir):
     facts = queries._silver_dispatch(spark, small_dir)
     history = queries._history(spark, small_dir)
     from gridledger.operators.joins import point_in_time_join
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = point_in_time_join(facts, history, ["owner"], max_broadcast_rows=1)
+        joined = point_in_time_join(facts, history, ["owner"])
         plan = _plan(joined)
         joins = [line for line in plan.splitlines() if "Join" in line and "LeftOuter" in line]
         assert joins and all("SortMergeJoin" in line for line in joins)
@@ -62,13 +62,21 @@ def test_no_python_evaluation(spark, small_dir, name):
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_enriched_refresh_above_the_broadcast_limit_keeps_rows_and_clusters_dates(spark, small_dir, workdir):
+def test_enriched_refresh_with_a_shuffled_history_keeps_rows_and_gathers_dates(spark, small_dir, workdir):
     facts = queries._silver_dispatch(spark, small_dir)
     history = queries._history(spark, small_dir)
-    folder = loads.refresh_enriched(facts, history, f"{workdir}/enriched", "v1", max_broadcast_rows=1)
-    stored = spark.read.parquet(folder).select(*loads.schemas.ENRICHED_COLUMNS)
     direct = loads.enrich(facts, history)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        folder = loads.refresh_enriched(facts, history, f"{workdir}/enriched", "v1")
+        plan = _plan(loads._enriched_for_write(facts, history))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    stored = spark.read.parquet(folder).select(*loads.schemas.ENRICHED_COLUMNS)
     assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
-    plan = _plan(loads._enriched_for_write(facts, history, 1))
-    assert "rangepartitioning(dispatch_date" in plan
-    assert "rangepartitioning" not in _plan(loads._enriched_for_write(facts, history, 10_000))
+    assert "hashpartitioning(dispatch_date" in plan and "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
+def test_audits_compare_only_the_rows_of_repeated_keys(spark, small_dir):
+    plan = _plan(queries.dispatch_grain_check(spark, small_dir))
+    assert "Expand" in plan and "LeftSemi" in plan.split("Expand")[1]
