@@ -17,6 +17,22 @@ SAME_ROWS_AS = {
     "incremental_silver_demand_load": "silver_demand_load",
 }
 
+# The three gold reports, numbered in reading order; each {name} is that report's own SQL.
+REPORT_PACK = """
+SELECT report, CAST(position AS INTEGER) AS position, region_id, avg_rrp, min_rrp, max_rrp, count_intervals_at_price_cap,
+       count_intervals_negative_price, fuel_type_category, percentage_of_total_regional_dispatch,
+       station, owner, fuel_type, total_dispatch_mwh, capacity_factor_pct
+FROM (
+  SELECT 'A' AS report, row_number() OVER (ORDER BY region_id NULLS FIRST) AS position, * FROM ({region_price_summary})
+  UNION ALL BY NAME
+  SELECT 'B' AS report, row_number() OVER (ORDER BY region_id NULLS FIRST, percentage_of_total_regional_dispatch DESC NULLS LAST,
+         fuel_type_category NULLS FIRST) AS position, * FROM ({generation_mix_by_fuel})
+  UNION ALL BY NAME
+  SELECT 'C' AS report, row_number() OVER () AS position, region AS region_id, station, owner, fuel_type, total_dispatch_mwh,
+         capacity_factor_pct FROM ({top_generators_by_volume})
+)
+"""
+
 
 def sql_text(name: str) -> str:
     """The reference SQL of one file in ``sql/``."""
@@ -28,4 +44,5 @@ def reference_sql() -> dict[str, str]:
     folder = resources.files("gridledger.plans") / "sql"
     out = {p.name[:-4]: p.read_text(encoding="utf-8") for p in folder.iterdir() if p.name.endswith(".sql")}
     out.update({alias: out[target] for alias, target in SAME_ROWS_AS.items()})
+    out["ordered_gold_reports"] = REPORT_PACK.format_map({name: text.rstrip().rstrip(";") for name, text in out.items()})
     return dict(sorted(out.items()))
