@@ -3,7 +3,8 @@
 Paragraphs pass points for their length and commas to the elements around them,
 less by the share of their text that is links. The element with most points, and
 those of its siblings that score well too, are the article. Menus, headers,
-footers, sidebars, notices, adverts, forms, comments and hidden parts are left out.
+footers, sidebars, notices, adverts, forms, comments and hidden parts are left out,
+unless they hold an article or main element, as wrappers around a page do.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ WHOLE = set("html body main article".split())
 LEFT_OUT_NAMES = set("""ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion nav navbar navigation menu breadcrumb
     breadcrumbs header masthead footer sidebar aside comment comments disqus respond reply replies cookie cookies consent notice notices banner alert
     popup modal overlay share sharing social related recommended newsletter subscribe signup login search form widget pagination pager toolbar
-    complementary contentinfo""".split())
+    complementary contentinfo site-header page-header site-footer page-footer site-nav site-navigation main-nav main-navigation nav-menu main-menu
+    ad-container ad-slot ad-banner cookie-banner cookie-notice cookie-consent comment-list comment-body comment-form comments-area share-buttons
+    social-share social-links related-posts related-articles newsletter-signup search-form login-form""".split())
+COMMENT_NAMES = {"comment", "comments", "comment-body", "reply"}
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LEAST_LENGTH = 25
 
@@ -41,24 +45,25 @@ def unwanted(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
-        if name in ("class", "id", "role") and tag not in WHOLE and LEFT_OUT_NAMES & set(re.split(r"[\s_-]+", value)):
+        names = set(value.replace("_", "-").split())  # whole names: `has-sidebar` is no sidebar
+        if name in ("class", "id", "role") and tag not in WHOLE and LEFT_OUT_NAMES & names:
             return True
-        if tag == "article" and name in ("class", "id") and {"comment", "comments", "reply"} & set(re.split(r"[\s_-]+", value)):
+        if tag == "article" and name in ("class", "id") and COMMENT_NAMES & names:
             return True
     return False
 
 
 def read_blocks(html: str) -> tuple[list[int], list[str], list[tuple[int, str, float]]]:
     """The page's elements as parents and tags, and its blocks of text as (element, text, share of links)."""
-    parents, tags, blocks = [-1], ["html"], []
-    open_: list[tuple[str, int, bool]] = [("html", 0, False)]  # tag, element, left out
+    parents, tags, out, blocks = [-1], ["html"], [False], []
+    open_: list[tuple[str, int]] = [("html", 0)]
     words: list[str] = []
     linked, in_link, at = 0, 0, 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(words)).split())
-        if text and not open_[-1][2]:
+        if text:
             blocks.append((open_[-1][1], text, min(1.0, linked / len(text))))
         words.clear()
         linked = 0
@@ -79,7 +84,7 @@ def read_blocks(html: str) -> tuple[list[int], list[str], list[tuple[int, str, f
                 in_link = 0 if m[2] else 1
         elif m[2]:
             end_block()
-            if any(t == tag for t, _, _ in open_[1:]):
+            if any(t == tag for t, _ in open_[1:]):
                 while open_.pop()[0] != tag:
                     pass
         else:
@@ -89,10 +94,17 @@ def read_blocks(html: str) -> tuple[list[int], list[str], list[tuple[int, str, f
             if tag not in VOID and tag != "html":
                 parents.append(open_[-1][1])
                 tags.append(tag)
-                out = open_[-1][2] or unwanted(tag, m[4], any(t == "article" for t, _, _ in open_))
-                open_.append((tag, len(tags) - 1, out))
+                out.append(unwanted(tag, m[4], any(t == "article" for t, _ in open_)))
+                open_.append((tag, len(tags) - 1))
     end_block()
-    return parents, tags, blocks
+
+    holds = [False] * len(tags)  # an article or main element
+    for element in range(len(tags) - 1, 0, -1):  # elements follow their parents
+        if holds[element] or tags[element] in ("article", "main") and not out[element]:
+            holds[parents[element]] = True
+    for element in range(1, len(tags)):
+        out[element] = out[parents[element]] or out[element] and not holds[element]
+    return parents, tags, [block for block in blocks if not out[block[0]]]
 
 
 def main_text(html: str | None) -> str:

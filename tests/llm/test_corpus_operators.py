@@ -204,6 +204,15 @@ def test_main_text_of_a_page(spark):
     assert found == {0: f"Head\n\n{plain}\n\n{plain} Bold", 1: "", 2: "", 3: ""}
 
 
+def test_wrappers_named_after_a_sidebar_keep_their_article():
+    body = "A paragraph with enough words, commas, and length to count as the text of an article."
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='has-sidebar'", "div class='sidebar'", "form id='page'"):
+        for tag in ("article", "main"):
+            page = f"<body><{wrapper}><{tag}><p>{body}</p></{tag}></{wrapper.split()[0]}><div class='sidebar'><p>{body} Aside</p></div></body>"
+            assert page_text.main_text(page) == body, (wrapper, tag)
+    assert page_text.main_text(f"<div class='has-sidebar'><p>{body}</p></div><div class='site_footer'><p>{body}</p></div>") == body
+
+
 def test_benchmark_words_in_documents(spark, texts):
     items = [("b", texts[20]), ("a", "one two THREE"), ("c", None), ("d", "..."), ("e", texts[25]), ("e", "lone"), (None, "lang")]
     docs = [*texts[:60], f"Intro, {texts[20]} more", "one, two; three four", "LONE"]
