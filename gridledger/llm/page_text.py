@@ -2,7 +2,8 @@
 
 Paragraphs pass points for their length and commas to the elements around them,
 less by the share of their text that is links. The element with most points, and
-those of its siblings that score well too, are the article. Menus, headers,
+those of its siblings that score well too, are the article. Where the page marks no
+article, so is all else around its paragraphs that is not mostly links. Menus, headers,
 footers, sidebars, notices, adverts, forms, comments and hidden parts are left out,
 unless they hold an article or main element, as wrappers around a page do.
 """
@@ -35,6 +36,7 @@ LEFT_OUT_NAMES = set("""ad ads adbox advert adverts advertisement advertising sp
 COMMENT_NAMES = {"comment", "comments", "comment-body", "reply"}
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LEAST_LENGTH = 25
+MOSTLY_LINKS = 0.5
 
 
 def unwanted(tag: str, attributes: str, in_article: bool) -> bool:
@@ -115,11 +117,18 @@ def main_text(html: str | None) -> str:
     """
     parents, tags, blocks = read_blocks(html or "")
     points: dict[int, float] = {}
+    around_all: list[int] = []  # the elements that hold all scored paragraphs, outermost first
     for element, text, links in blocks:
         if len(text) < LEAST_LENGTH or tags[element][0] == "h" and tags[element][1:].isdigit():
             continue
         score = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links)
         above = parents[element] if tags[element] in ("p", "pre", "td", "li", "blockquote") else element
+        if links < MOSTLY_LINKS:
+            path = [above]
+            while path[-1] > 0:
+                path.append(parents[path[-1]])
+            path.reverse()
+            around_all = [one for one, other in zip(around_all or path, path) if one == other]
         for share in (1, 0.5, 0.25):
             if above < 0:
                 break
@@ -133,12 +142,13 @@ def main_text(html: str | None) -> str:
     while around > 0 and tags[around] not in ("article", "main"):
         around = parents[around]
     best = around or best  # the whole article, where the page marks it
+    shared = around_all[-1] if around_all and not around else None
     kept = {best} | {e for e, p in points.items() if parents[e] == parents[best] and p >= max(10, points.get(best, 0) / 5)}
 
     def inside(element: int, text: str, links: float) -> bool:
         if parents[element] == parents[best] and tags[element] == "p" and links < 0.25 and len(text) > 80:
             return True
-        while element >= 0 and element not in kept:
+        while element >= 0 and element not in kept and (element != shared or links >= MOSTLY_LINKS):
             element = parents[element]
         return element >= 0
 

@@ -213,6 +213,13 @@ def test_wrappers_named_after_a_sidebar_keep_their_article():
     assert page_text.main_text(f"<div class='has-sidebar'><p>{body}</p></div><div class='site_footer'><p>{body}</p></div>") == body
 
 
+def test_short_closing_sections_stay_where_no_article_is_marked():
+    body = "A paragraph with enough words, commas, and length to count, as the text of an article. " * 3
+    long = "".join(f"<p>{body}</p>" for _ in range(6))
+    page = f"<body><div><section><h2>One</h2>{long}</section><section><h2>End</h2><p>{body[:200]}</p></section><p>Short, but a part of the text.</p></div><ul><li><a href='/'>A link to some other page of the site</a></li></ul></body>"
+    assert page_text.main_text(page).split("\n\n") == ["One", *[body.strip()] * 6, "End", body[:200].strip(), "Short, but a part of the text."]
+
+
 def test_benchmark_words_in_documents(spark, texts):
     items = [("b", texts[20]), ("a", "one two THREE"), ("c", None), ("d", "..."), ("e", texts[25]), ("e", "lone"), (None, "lang")]
     docs = [*texts[:60], f"Intro, {texts[20]} more", "one, two; three four", "LONE"]
