@@ -9,18 +9,19 @@ ambiguous.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.llm.storage import saved
 from gridledger.llm.text_maps import add_from_text
 
 FEATURES = 2048
 ROWS_PER_LANGUAGE = 1_000  # labelled documents (about) that the classifiers are fitted on
-MAX_LANGUAGES = 200
 UNKNOWN = "und"
 AMBIGUOUS_MARGIN = 0.02
 
@@ -56,25 +57,30 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
 class LanguageModel:
     """Codewords, one linear classifier for each of their places, and the places' weights."""
 
-    def __init__(self, vectors: np.ndarray, languages: Sequence[str]):
-        self.names = sorted(set(languages))
+    def __init__(self, counts: dict[str, int], read: Callable[[], Iterable[tuple[np.ndarray, list[str]]]]):
+        """Fits on blocks of (vectors, languages), which `read` gives anew each time; `counts` has the vectors of each language."""
+        self.names = sorted(counts)
         self.code = codewords(len(self.names))
-        rows = np.array([self.names.index(name) for name in languages])
-        balance = (1 / np.bincount(rows))[rows].astype(np.float32)[:, None]  # each language counts alike
-        y, size = self.code[rows].astype(np.float32), vectors.shape[1] + 1
-        gram, sums = np.eye(size) * 1e-3, np.zeros((size, y.shape[1]))
-        for at in range(0, len(vectors), 500):
-            x = np.pad(vectors[at : at + 500].astype(np.float32), ((0, 0), (0, 1)), constant_values=1)
-            gram += x.T @ (x * balance[at : at + 500])
-            sums += x.T @ (y * balance)[at : at + 500]
+        index = {name: i for i, name in enumerate(self.names)}
+        share = np.array([1 / counts[name] for name in self.names], np.float32)  # each language counts alike
+        size, code = FEATURES + 1, self.code.astype(np.float32)
+        gram, sums = np.eye(size) * 1e-3, np.zeros((size, code.shape[1]))
+        for vectors, languages in read():
+            rows = np.array([index[name] for name in languages])
+            x, balance = np.pad(vectors, ((0, 0), (0, 1)), constant_values=1), share[rows][:, None]
+            gram += x.T @ (x * balance)
+            sums += x.T @ (code[rows] * balance)
         self.weights = np.linalg.solve(gram, sums).astype(np.float32)
-        right = ((vectors.astype(np.float32) @ self.weights[:-1] + self.weights[-1]) * y > 0).mean(0)
+        right = np.zeros(code.shape[1])
+        for vectors, languages in read():
+            right += ((vectors @ self.weights[:-1] + self.weights[-1]) * code[[index[name] for name in languages]] > 0).sum(0)
+        right /= sum(counts.values())
         self.trust = np.log((right + 0.01) / (1.01 - right)).clip(0.01)
 
     def predict(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each row the language's index, its score from 0 to 1 and the lead over the next language."""
         bits = vectors @ self.weights[:-1] + self.weights[-1]
-        loss = (np.exp(-2 * bits[:, None, :] * self.code[None]) * self.trust).sum(2) / self.trust.sum()
+        loss = ((np.exp(-2 * bits) * self.trust) @ (self.code > 0).T + (np.exp(2 * bits) * self.trust) @ (self.code < 0).T) / self.trust.sum()
         closeness = np.exp(-4 * (loss - loss.min(1, keepdims=True)))
         score = closeness / closeness.sum(1, keepdims=True)
         ranked = np.sort(score, 1)
@@ -84,15 +90,23 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel | None:
     """Fits on about ROWS_PER_LANGUAGE documents of each language, chosen by a hash of their key; null without labelled rows."""
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sizes = labelled.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(MAX_LANGUAGES).collect()
-    if not sizes:
-        return None
+    sizes = labelled.groupBy(F.col(lang).alias("_lang")).count()
     parts = 1 << 30
-    share = F.create_map(*(F.lit(v) for r in sizes for v in (r[0], int(parts * min(1, ROWS_PER_LANGUAGE / r[1])))))
-    chosen = labelled.where(F.pmod(F.xxhash64(F.lit("languages"), key), F.lit(parts)) < F.get(F.array(F.try_element_at(share, F.col(lang))), F.lit(0)))
-    rows = add_from_text(chosen.select(F.col(lang).alias("lang"), F.col(text).alias("text")), "text",
-                         lambda: lambda texts: [[ngram_vector(t).astype(np.float16).tobytes() for t in texts]], {"vector": pa.binary()}).collect()
-    return LanguageModel(np.stack([np.frombuffer(r.vector, np.float16) for r in rows]), [r.lang for r in rows])
+    share = sizes.select("_lang", (F.least(F.lit(1.0), ROWS_PER_LANGUAGE / F.col("count")) * parts).cast("long").alias("_share"))
+    place = F.pmod(F.xxhash64(F.lit("languages"), key), F.lit(parts))
+    chosen = labelled.join(F.broadcast(share), (F.col(lang) == F.col("_lang")) & (place < F.col("_share")), "left_semi")
+    rows = saved(add_from_text(chosen.select(F.col(lang).alias("lang"), F.col(text).alias("text")), "text",
+                               lambda: lambda texts: [[ngram_vector(t).astype(np.float16).tobytes() for t in texts]], {"vector": pa.binary()}))
+    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+
+    def read() -> Iterable[tuple[np.ndarray, list[str]]]:
+        found = rows.toLocalIterator()  # never all languages at once
+        while some := list(islice(found, 500)):
+            yield np.stack([np.frombuffer(r.vector, np.float16) for r in some]).astype(np.float32), [r.lang for r in some]
+
+    return LanguageModel(counts, read)
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", keep_text: bool = False) -> DataFrame:

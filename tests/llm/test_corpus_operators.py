@@ -194,6 +194,17 @@ def test_languages_are_told_apart(spark):
     assert [found[i].lang_pred for i in (80, 81, 82)] == ["und"] * 3
 
 
+def test_every_language_is_learned_however_many_there_are(spark):
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = {f"l{n:03}": ["".join(rng.choices(letters, k=6)) for _ in range(6)] for n in range(230)}
+    rows = [(i, " ".join(rng.choices(words[lang], k=30)), lang) for i, lang in enumerate(list(words) * 4)]
+    model = languages.fit_languages(spark.createDataFrame(rows[:690], "doc_id long, text string, lang string"))
+    assert model.names == sorted(words)
+    found = by_id(languages.identify(spark.createDataFrame(rows[690:], "doc_id long, text string, lang string"), model))
+    assert sum(found[i].lang_pred == lang for i, _, lang in rows[690:]) >= 220
+
+
 def test_main_text_of_a_page(spark):
     body = "A paragraph with enough words, commas, and length to count as the text of an article &amp; more."
     html = (f"<html><head><title>T</title><style>p {{}}</style></head><body><nav><a href='/'>Home</a></nav><div class='content'><h1>Head</h1>"
