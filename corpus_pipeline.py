@@ -27,8 +27,13 @@ def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], conditi
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told: null, without letters, or torn between two languages."""
+    """Drops documents whose language cannot be told: null, without letters, or torn between two languages.
+
+    Where no document has a language label, there are no languages to choose from, and all texts with a letter stay.
+    """
     model = languages.fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return keep_where(docs, lambda rows: languages.identify(rows, model, keep_text=True), f"lang_pred <> '{languages.UNKNOWN}' and not ambiguous")
 
 

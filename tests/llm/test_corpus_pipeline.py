@@ -22,3 +22,9 @@ def test_pipeline_keeps_clean_documents(spark, workdir):
     rows = found.collect()
     assert sorted(r.doc_id for r in rows) == list(range(60))  # one source: taken once each
     assert {r.doc_id: r.text for r in rows} == dict(enumerate(clean))
+
+
+def test_documents_without_language_labels_are_kept(spark, workdir):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "слова", None), (3, None, None), (4, "12 !?", None), (5, "", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, workdir)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
