@@ -11,12 +11,19 @@ the other. So under any order of all shingles, the first quarter of each set and
    similar sets share always stays, while passages that many texts share go. What still meets forms small candidate groups;
 3. another random order: inside a group, pairs must again share a prefix.
 
-Pairs that pass all three are verified on their whole sets. Groups too large for
-one task are compared block by block. Equal sets count once throughout.
+Pairs that pass all three are verified on their whole sets. Equal sets count once
+throughout.
+
+In groups too large for one task, only sets that share one of their rarest shingles,
+by counts over whole sets, are compared: first each with the group's most typical set,
+then with one holder of the shingle, which links most copies of a text, and at last
+those not yet linked with each other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -29,7 +36,9 @@ from gridledger.llm.storage import saved
 from gridledger.llm.text_maps import add_from_text
 
 PERCENT = 75
-BLOCK_SETS = 400
+GROUP_SETS = 400  # of which all pairs are compared
+FEW_HOLDERS = 20
+FREQUENT = 200_000  # shingles told apart by their holders; only speed depends on it
 BROADCAST_SETS = 2_000_000  # rows of two numbers
 COLUMNS = 4096
 
@@ -105,18 +114,83 @@ def similar_pairs(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return one[right], other[right]
 
 
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """From (root, node, tokens), the shingles by which similar sets must meet: (root, node, n, typical, rarest, firsts).
+
+    With frequent shingles last, two similar sets share one among the first quarter and
+    one more of the larger set (`rarest`) and the first seventh and one more of the smaller
+    (its first `firsts`). `typical` is the mean number of holders of the set's shingles.
+    """
+    counts = sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > FEW_HOLDERS)
+    frequent = sorted((r.token, r.holders) for r in counts.orderBy(F.desc("holders"), "token").limit(FREQUENT).collect())
+    shared = sets.sparkSession.sparkContext.broadcast(np.array([(-(1 << 63), 0), *frequent], np.int64).T.copy())
+
+    def start():
+        known, holders = shared.value
+
+        def rarest(tokens: list[int]) -> tuple:
+            own = np.array(tokens, np.int64)
+            at = np.searchsorted(known, own, "right") - 1
+            held = np.where(known[at] == own, holders[at], 0)
+            n, order = len(own), np.lexsort((own, held))
+            return n, float(held.mean()), own[order[: n * (100 - PERCENT) // 100 + 1]], n * (100 - PERCENT) // (100 + PERCENT) + 1
+
+        return lambda rows: list(zip(*map(rarest, rows), strict=True))
+
+    added = {"n": pa.int64(), "typical": pa.float64(), "rarest": pa.list_(pa.int64()), "firsts": pa.int64()}
+    return add_from_text(sets, "tokens", start, added)
+
+
+def similar_among(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar."""
+    one = sets.select(F.col("node").alias("a"), F.col("tokens").alias("of_a"))
+    other = sets.select(F.col("node").alias("b"), F.col("tokens").alias("of_b"))
+    both = pairs.join(one, "a").join(other, "b").select("a", "b", (F.size("of_a") + F.size("of_b")).alias("sizes"), F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
+    return saved(both.where(100 * F.col("shared") >= PERCENT * (F.col("sizes") - F.col("shared"))).select("a", "b"))
+
+
+def large_group_links(sets: DataFrame) -> DataFrame:
+    """Edges (a, b) that link all similar sets of large groups, from rows of (root, node, tokens)."""
+    nodes, shingle = saved(rarest_shingles(sets)), ["root", "token"]
+    near = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * PERCENT
+
+    def in_parts(links: DataFrame) -> DataFrame:
+        """The rarest shingles, one a row, of the groups that the links leave in several parts."""
+        parts = connected_components(links).select("node", F.col("root").alias("part"))
+        parted = saved(nodes.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")))
+        open_ = parted.groupBy("root").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+        return (parted.join(open_, "root", "left_semi").select("root", "node", "n", "part", "firsts", F.posexplode("rarest").alias("place", "token"))
+                .withColumn("first", F.col("place") < F.col("firsts")))
+
+    typical = nodes.groupBy("root").agg(F.max(F.struct("typical", "node", "n")).alias("one")).select("root", F.col("one.node").alias("a"), F.col("one.n").alias("other_n"))
+    links = similar_among(nodes.join(typical, "root").where((F.col("a") != F.col("node")) & near).select("a", F.col("node").alias("b")), sets)
+
+    parted = in_parts(links)
+    leaders = (parted.groupBy(shingle).agg(F.min(F.struct("node", "n", "part")).alias("one"), F.max("first").alias("any_first"), F.min("part").alias("low"), F.max("part").alias("high"))
+               .where("any_first and low <> high").select(*shingle, F.col("one.node").alias("a"), F.col("one.n").alias("other_n"), F.col("one.part").alias("other_part")))
+    led = parted.join(leaders, shingle).where((F.col("part") != F.col("other_part")) & near)
+    links = links.union(similar_among(led.select("a", F.col("node").alias("b")).distinct(), sets))
+
+    rare = in_parts(links)
+    # Of two sets in different parts, one at least is not in the part of the shingle's leader.
+    main = rare.groupBy(shingle).agg(F.min(F.struct("node", "part"))["part"].alias("main"))
+    apart = rare.join(main, shingle).where("part <> main").select(*shingle, *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "first", "part")))
+    smaller_first = F.expr("n <= other_n and first or n >= other_n and other_first")
+    left = rare.join(apart, shingle).where((F.col("part") != F.col("other_part")) & near & smaller_first)
+    return links.union(similar_among(left.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct(), sets))
+
+
 def verified_links(docs: DataFrame, groups: DataFrame, firsts: DataFrame, key: str, text: str) -> DataFrame:
     """Edges (a, b) between similar sets. `firsts` has one document for each set; only their texts are read again."""
-    blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    wanted = saved(groups.join(blocks, "root").join(firsts, F.col("node") == F.col("set_hash")).select(F.col("first_key").alias("_key"), "node", "root", "blocks"))
-    if wanted.count() <= BROADCAST_SETS:  # else the texts are shuffled
-        wanted = F.broadcast(wanted)
-    members = add_from_text(docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(wanted, "_key").drop("_key"), "text",
-                            lambda: lambda texts: [[shingle_set(t).tobytes() for t in texts]], {"tokens": pa.binary()})
-    # A set of block i meets those of each block j in the comparison (least, greatest) of both.
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = (members.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("root", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "node", "tokens"))
+    large = groups.groupBy("root").agg((F.count("*") > GROUP_SETS).alias("large"))
+    wanted = saved(groups.join(large, "root").join(firsts, F.col("node") == F.col("set_hash")).select(F.col("first_key").alias("_key"), "node", "root", "large"))
+    any_large = not wanted.where("large").isEmpty()
+    few = wanted.count() <= BROADCAST_SETS  # else the texts are shuffled
+
+    def members(rows: DataFrame, read: Callable[[str], tuple], added: dict[str, pa.DataType]) -> DataFrame:
+        rows = F.broadcast(rows) if few else rows
+        texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(rows, "_key").select("root", "node", "text")
+        return add_from_text(texts, "text", lambda: lambda some: list(zip(*map(read, some), strict=True)), added)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         own = [set_hash(np.frombuffer(t, np.uint64)) for t in group.tokens]  # another where a key repeats with another text
@@ -133,7 +207,17 @@ def verified_links(docs: DataFrame, groups: DataFrame, firsts: DataFrame, key: s
         linked = root != np.arange(len(nodes))
         return pd.DataFrame({"a": nodes[linked], "b": nodes[root[linked]]})
 
-    return members.groupBy("root", "i", "j").applyInPandas(compare, "a long, b long")
+    small = members(wanted.where("not large"), lambda t: (shingle_set(t).tobytes(),), {"tokens": pa.binary()})
+    links = small.groupBy("root").applyInPandas(compare, "a long, b long")
+    if not any_large:
+        return links
+
+    def described(text: str) -> tuple[np.ndarray, int]:
+        tokens = shingle_set(text)
+        return tokens.view(np.int64), set_hash(tokens)
+
+    sets = members(wanted.where("large"), described, {"tokens": pa.list_(pa.int64()), "own": pa.int64()})
+    return links.union(large_group_links(saved(sets.where("own = node").drop("own").dropDuplicates(["node"]))))
 
 
 def join_shingles(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -164,7 +164,18 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_shingle_join_finds_every_link(spark, texts):
+def test_texts_that_only_share_a_passage_are_not_compared(spark):
+    rng = random.Random(10)
+    passage = [f"p{i}" for i in range(60)]
+    sets = [[hash(s) for s in shingles(" ".join([*passage, *(f"w{rng.random()}" for _ in range(40))]))] for _ in range(50)]
+    rows = spark.createDataFrame([(1, i, s) for i, s in enumerate(sets)], "root long, node long, tokens array<long>")
+    rarest = [token for r in shingle_join.rarest_shingles(rows).collect() for token in r.rarest]
+    assert len(rarest) == len(set(rarest))
+
+
+@pytest.mark.parametrize("group_sets", [400, 2])
+def test_shingle_join_finds_every_link(spark, texts, monkeypatch, group_sets):
+    monkeypatch.setattr(shingle_join, "GROUP_SETS", group_sets)  # 2: nearly all groups are large
     rng = random.Random(7)
     made = list(texts[:60])
     for text in texts[20:60]:  # copies with some words changed, near the limit on both sides
