@@ -14,6 +14,9 @@ their leading bytes from the anchor on, with splitters that Spark samples. Each
 bucket sorts the suffixes of its stretches by a multikey quicksort, eight bytes a
 step, and neighbours equal over 200 bytes are repeated. An anchor's stretches are
 never split over buckets, so no comparison crosses a boundary unseen.
+
+Anchors with too many differing stretches for one bucket have their suffixes
+range-partitioned one by one, and the ends of all partitions are compared too.
 """
 
 from __future__ import annotations
@@ -38,6 +41,7 @@ REACH = LENGTH - GRAM + 1
 PLACE_BITS = 20
 SEGMENT = PIECE - LENGTH
 BUCKET_BYTES = 2 << 20
+ANCHOR_STRETCHES = 10_000  # differing stretches of an anchor that are sorted in one bucket
 BROADCAST_KEYS = 5_000_000
 
 
@@ -123,6 +127,37 @@ def compare_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield compare(pd.concat(waiting, ignore_index=True))
 
 
+def compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Marks the sorted suffixes that equal a neighbour. The partition's first and last keep their bytes, to be compared with other partitions."""
+    last, matched, first = None, False, True
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
+        suffix = rows.suffix.to_numpy()
+        same = np.array([one == other for one, other in zip(suffix[1:], suffix[:-1], strict=True)], bool)
+        repeated = np.append(same, False) | np.insert(same, 0, matched)
+        rows = rows.assign(repeated=repeated)
+        done = rows.iloc[:-1]
+        edge = np.arange(len(done)) == (0 if first else -1)
+        first = first and not len(done)
+        yield done.assign(suffix=done.suffix.where(edge, None))[edge | done.repeated]
+        last, matched = batch.iloc[-1:], bool(repeated[-1])
+    if last is not None:
+        yield last.assign(repeated=matched)
+
+
+def frequent_repeats(parts: DataFrame, kind: str) -> DataFrame:
+    """Rows of (key, at, windows) for the repeated suffixes of stretches whose anchors are too frequent for one bucket."""
+    each = parts.select("key", "at", "bytes", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - LENGTH)).alias("i"))
+    suffixes = each.select("key", (F.col("at") + F.col("i")).alias("at"), F.substring("bytes", F.col("i") + 1, F.lit(LENGTH)).alias("suffix"))
+    sorted_ = suffixes.repartitionByRange("suffix", "key", "at").sortWithinPartitions("suffix")  # equal suffixes may fill many partitions
+    marked = saved(sorted_.mapInPandas(compare_neighbours, f"key {kind}, at long, suffix binary, repeated boolean"))
+    ends = marked.where("suffix is not null")
+    met = ends.withColumn("ends", F.count("*").over(Window.partitionBy("suffix"))).where("ends > 1 and not repeated")
+    return marked.where("repeated").select("key", "at").union(met.select("key", "at")).withColumn("windows", F.lit(1).cast("long"))
+
+
 def cut_out(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """The bytes of the wanted stretches, with the eight bytes from their anchor on."""
     for key, text, wanted in zip(rows.key, rows.text, rows.wanted, strict=True):
@@ -159,17 +194,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                              "copies": F.count("*").over(Window.partitionBy("anchor", "whole")),
                              "copy": F.row_number().over(Window.partitionBy("anchor", "whole").orderBy("key", "at"))})
     met = saved(met.where("copies > 1 or low <> high"))
-    wanted = (met.where("low <> high and copy = 1").groupBy("key").agg(F.collect_list(F.struct("anchor", "at", "windows", "place")).alias("wanted")))
+    differing = met.where("low <> high and copy = 1")
+    frequent = saved(differing.groupBy("anchor").count().where(F.col("count") > ANCHOR_STRETCHES).select("anchor"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 yield pd.concat(cut_out(batch[at : at + 200]), ignore_index=True)
 
-    parts = with_texts(docs, saved(wanted)).mapInPandas(extract, f"lead binary, anchor long, key {kind}, at long, bytes binary")
-    sorted_ = parts.repartitionByRange("lead", "anchor").sortWithinPartitions("lead", "anchor")
-    differing = sorted_.mapInPandas(compare_buckets, f"key {kind}, at long, windows long")
-    return met.where("copies > 1").select("key", "at", "windows").union(differing)
+    def parts(rows: DataFrame) -> DataFrame:
+        wanted = rows.groupBy("key").agg(F.collect_list(F.struct("anchor", "at", "windows", "place")).alias("wanted"))
+        return with_texts(docs, saved(wanted)).mapInPandas(extract, f"lead binary, anchor long, key {kind}, at long, bytes binary")
+
+    found = met.where("copies > 1").select("key", "at", "windows")
+    if not frequent.isEmpty():
+        found = found.union(frequent_repeats(parts(differing.join(F.broadcast(frequent), "anchor", "left_semi")), kind))
+        differing = differing.join(F.broadcast(frequent), "anchor", "left_anti")
+    sorted_ = parts(differing).repartitionByRange("lead", "anchor").sortWithinPartitions("lead", "anchor")
+    return found.union(sorted_.mapInPandas(compare_buckets, f"key {kind}, at long, windows long"))
 
 
 def with_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:

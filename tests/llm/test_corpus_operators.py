@@ -150,6 +150,11 @@ def test_repeated_passages_are_removed_byte_for_byte(spark, texts):
         assert found[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_passages_in_very_many_texts_are_removed_byte_for_byte(spark, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "ANCHOR_STRETCHES", 1)  # every anchor counts as frequent
+    test_repeated_passages_are_removed_byte_for_byte(spark, texts)
+
+
 def test_rows_that_repeat_a_key_are_judged_by_their_own_text(spark):
     long, other = sentence(random.Random(5), 90), sentence(random.Random(6), 90)
     docs = spark.createDataFrame([(1, long), (1, other), (2, long), (None, other), (3, None), (4, "short")], "doc_id long, text string")
