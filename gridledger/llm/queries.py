@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm import benchmark_overlap as overlap
-from gridledger.llm import fingerprints, mixing, page_text, quality, repeats, sharding
+from gridledger.llm import filter_audit, fingerprints, mixing, near_vectors, page_text, quality, repeats, sharding
 from gridledger.llm import languages as language_model
 from gridledger.llm import shingle_join as similar
 from gridledger.llm import token_counts as tokens
@@ -16,6 +17,11 @@ from gridledger.llm import token_counts as tokens
 TOKEN_LIMIT = 512
 
 
+def reference_sql(name: str) -> str:
+    """DuckDB SQL that states what a query returns."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -93,3 +99,13 @@ def shingle_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere too."""
     return repeats.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("kept")
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vectors each embedding is linked to by a cosine of 0.95 or more, and the group it falls in."""
+    return near_vectors.link_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each language in every order, on their own and together."""
+    return filter_audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
