@@ -23,6 +23,8 @@ OPEN_END = "9999-12-31 00:00:00"
 # Mailbox selection: the market's sender address and its daily regional file.
 MARKET_SENDER = "dispatch-reports@marketops.example"
 REGION_FILE_NAME = "raw_dispatch_intervals.csv"
+# Landing files made from messages begin with this, the time of receipt in microseconds, and a message hash.
+MAIL_PREFIX = "mail-"
 DISPATCH_FILE_NAME = "raw_unit_dispatch.csv"
 
 # Landing prefixes of the two feeds, relative to the landing root.

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.config import HISTORY_SEED_START, OPEN_END
+from gridledger.operators.joins import point_in_time_join
 from gridledger.schemas import HISTORY_COLUMNS, TRACKED_ATTRIBUTES
 
 
@@ -217,6 +218,21 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, at: str,
     return kept.select(*HISTORY_COLUMNS).unionByName(opened.select(*HISTORY_COLUMNS))
 
 
+def history_differences(before: DataFrame, after: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Time ranges (duid, effective_from, effective_to) in which two histories give a unit other attributes.
+
+    A missing version counts as one whose attributes are all null. Each unit's time is cut at
+    every start and end of a version in either history, so both are constant within a piece.
+    """
+    cuts = before.select("duid", F.explode(F.array("effective_from", "effective_to")).alias("effective_from")).union(
+        after.select("duid", F.explode(F.array("effective_from", "effective_to")))).distinct()
+    w = Window.partitionBy("duid").orderBy("effective_from")
+    pieces = cuts.withColumn("effective_to", F.lead("effective_from").over(w)).where("effective_to is not null")
+    old = point_in_time_join(pieces, before, attributes, time_col="effective_from").withColumnsRenamed({a: f"_old_{a}" for a in attributes})
+    both = point_in_time_join(old, after, attributes, time_col="effective_from")
+    return both.where(~_same("_old_", "", attributes)).select("duid", "effective_from", "effective_to")
+
+
 def versions_at(history: DataFrame, at: str) -> DataFrame:
     """Each unit's version valid at instant ``at`` (a version starting exactly at ``at`` counts)."""
     t = _ts(at)

@@ -62,11 +62,11 @@ def late_rows(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"), _valid()).where("_valid").drop("_valid"))
 
 
-def affected_dates(raw: DataFrame, key: str = "duid") -> DataFrame:
+def affected_dates(raw: DataFrame, key: str = "duid", by: Sequence[str] = ("ingestion_date",)) -> DataFrame:
     """(load date, dispatch date) pairs among rows silver accepts, with their row counts:
-    the silver partitions each load must rebuild."""
+    the silver partitions each load, or whatever else `by` names, must rebuild."""
     rows = _with_time(raw).where(F.col(key).isNotNull())
-    return (rows.groupBy("ingestion_date", F.col("_d").alias("dispatch_date")).agg(
+    return (rows.groupBy(*by, F.col("_d").alias("dispatch_date")).agg(
         F.count(F.lit(1)).alias("row_count"), _valid()).where("_valid").drop("_valid"))
 
 

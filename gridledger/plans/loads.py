@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger import schemas
+from gridledger.operators.history import history_differences
 from gridledger.operators.joins import point_in_time_join
 from gridledger.operators.quality import affected_dates
 from gridledger.operators.silver import silver_region_demand, silver_unit_dispatch
@@ -144,11 +145,13 @@ def read_silver(spark: SparkSession, silver_path: str, feed: Feed) -> DataFrame:
     return read_table(spark, silver_path).select(*feed.silver_schema.fieldNames())
 
 
+ENRICHED_ATTRIBUTES = ("station_name", "fuel_type", "owner", "registered_capacity_mw")
+
+
 def enrich(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Each silver reading with the generator version valid at its time; unmatched readings
     keep null attributes. Region comes from the reading, fuel from the version."""
-    attrs = ["station_name", "fuel_type", "owner", "registered_capacity_mw"]
-    joined = point_in_time_join(facts.drop("fuel_type"), history, attrs)
+    joined = point_in_time_join(facts.drop("fuel_type"), history, ENRICHED_ATTRIBUTES)
     return joined.select(*schemas.ENRICHED_COLUMNS)
 
 
@@ -182,6 +185,20 @@ def refresh_enriched_dates(facts: DataFrame, history: DataFrame, enriched_path:
     write_partitioned(_enriched_for_write(rows, history), enriched_path, "dispatch_date")
 
 
+def dates_with_new_attributes(facts: DataFrame, before: DataFrame, after: DataFrame) -> list:
+    """The dispatch dates with a reading that another history gives other attributes.
+
+    Units that did not change are not joined, and dates before the first change are not read.
+    """
+    changed = history_differences(before, after, ENRICHED_ATTRIBUTES)
+    start = changed.agg(F.min("effective_from").cast("date")).first()[0]
+    if start is None:
+        return []
+    readings = facts.where(F.col("dispatch_date") >= F.lit(start)).select("duid", "interval_datetime", "dispatch_date")
+    within = ((readings["duid"] == changed["duid"]) & (F.col("interval_datetime") >= F.col("effective_from")) & (F.col("interval_datetime") < F.col("effective_to")))
+    return distinct_dates(readings.join(changed, within, "left_semi"), "dispatch_date")
+
+
 def store_history(history: DataFrame, history_root: str, version: str) -> str:
     """Stores a history as a new version; an already committed version is left as it is."""
     return write_version(history, history_root, version)

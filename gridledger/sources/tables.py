@@ -111,9 +111,14 @@ def write_version(df: DataFrame, root: str, version: str, fmt: str = "parquet")
     return folder
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the versions whose write committed, in version order."""
+    return [n for n in list_children(spark, root) if path_exists(spark, f"{root}/{n}/_SUCCESS")]
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version (names sort in version order), or None."""
-    done = [n for n in list_children(spark, root) if path_exists(spark, f"{root}/{n}/_SUCCESS")]
+    done = committed_versions(spark, root)
     return f"{root}/{done[-1]}" if done else None
 
 
