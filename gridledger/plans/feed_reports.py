@@ -6,7 +6,7 @@ functions above them take DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.config import INTERVAL_MINUTES
@@ -60,6 +60,25 @@ def spot_revenue(enriched: DataFrame, demand: DataFrame, minutes: int = INTERVAL
                        F.when(F.col("energy_mwh") > 0, F.col("revenue") / F.col("energy_mwh")).alias("average_price"), "priced_count", "unpriced_count")
 
 
+def curtailment(readings: DataFrame, demand: DataFrame, minutes: int = INTERVAL_MINUTES, fuels: tuple[str, ...] = ("WIND", "SOLAR_UTILITY")) -> DataFrame:
+    """Per region, fuel and day: the energy that wind and solar could give, the part not dispatched, and of that the part at negative prices.
+
+    Only readings with both measures count. Prices join after the readings are summed by region and interval.
+    """
+    available, dispatched = exact("availability_mw"), exact("dispatch_mw")
+    usable = readings.where(F.col("fuel_type").isin(*fuels) & available.isNotNull() & dispatched.isNotNull())
+    groups = ["region_id", "fuel_type", "dispatch_date"]
+    sums = usable.groupBy(*groups, "interval_datetime").agg(F.sum(available).alias("_available"), F.sum(F.greatest(available - dispatched, F.lit(0))).alias("_curtailed"))
+    negative = demand.where(nan_to_null("rrp") < 0).select("region_id", "interval_datetime", F.lit(True).alias("_negative"))
+    priced = sums.join(negative, ["region_id", "interval_datetime"], "left")
+
+    def mwh(mw: Column) -> Column:
+        return F.coalesce(F.sum(mw), F.lit(0)).cast("double") * minutes / 60
+
+    return priced.groupBy(*groups).agg(mwh(F.col("_available")).alias("available_mwh"), mwh(F.col("_curtailed")).alias("curtailed_mwh"),
+                                       mwh(F.when(F.col("_negative"), F.col("_curtailed"))).alias("negative_price_curtailed_mwh"))
+
+
 def price_restatements(raw: DataFrame) -> DataFrame:
     """Per load date, dispatch date and region: intervals a load added or revised, and the day's mean price before and after.
 
@@ -115,3 +134,8 @@ def owner_spot_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_price_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each load changed the daily regional prices already reported."""
     return price_restatements(queries.demand_raw(spark, tables_dir))
+
+
+def renewable_curtailment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wind and solar energy available but not dispatched, per region and day, and how much of it at negative prices."""
+    return curtailment(silver_unit_dispatch(queries.dispatch_raw(spark, tables_dir)), queries.silver_demand_with_mailbox(spark, tables_dir))
