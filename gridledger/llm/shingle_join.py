@@ -2,22 +2,24 @@
 
 If two sets reach the similarity, each lacks at most a quarter of its shingles in
 the other. So under any order of all shingles, the first quarter of each set and
-`spare` more hold at least `spare` shingles of both. Three orders are used in turn:
+`spare` more hold at least `spare` shingles of both. Several orders are used in turn:
 
-1. a random order: every set posts its first shingles, and those that no other set
-   posts are dropped;
-2. rarest first: of what is left, a set drops its most frequent shingles, one fewer
+1. rarest first, by counts in a sample: every set posts its first shingles, and those that
+   no other set posts are dropped. Passages that many texts share come last, so they bring
+   no texts together that have enough words of their own;
+2. rarest first among what is left: a set drops its most frequent shingles, one fewer
    than the `spare` of the smallest set it can be similar to. At least one that two
-   similar sets share always stays, while passages that many texts share go. What still meets forms small candidate groups;
-3. another random order: inside a group, pairs must again share a prefix.
+   similar sets share always stays. What still meets forms small candidate groups;
+3. rarest first within a group and two random orders: a pair is compared in full only if it
+   shares enough of both prefixes under each of the three.
 
-Pairs that pass all three are verified on their whole sets. Equal sets count once
-throughout.
+Equal sets count once throughout. The sample and the counts only decide how fast this is,
+as any order finds every link.
 
-In groups too large for one task, only sets that share one of their rarest shingles,
-by counts over whole sets, are compared: first each with the group's most typical set,
-then with one holder of the shingle, which links most copies of a text, and at last
-those not yet linked with each other.
+A large group is compared in blocks, each with the same few sets of the whole group, which
+links most copies of a text. Where a group stays in several parts, sets of different parts are
+compared if they share one of their rarest shingles, by counts over whole sets: first with
+one holder of the shingle, then those not yet linked with each other.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +39,11 @@ from gridledger.llm.storage import saved
 from gridledger.llm.text_maps import add_from_text
 
 PERCENT = 75
-GROUP_SETS = 400  # of which all pairs are compared
+BLOCK_SETS = 400  # of which all pairs are compared
+COMMON_SETS = 16  # of a large group, about, are in each of its blocks
+SAMPLE = 20  # one text in so many is counted to order shingles by frequency
 FEW_HOLDERS = 20
-FREQUENT = 200_000  # shingles told apart by their holders; only speed depends on it
+FREQUENT = 500_000  # shingles told apart by their holders, of 16 bytes each; only speed depends on it
 BROADCAST_SETS = 2_000_000  # rows of two numbers
 COLUMNS = 4096
 
@@ -52,15 +57,39 @@ def prefix_length(size: int) -> int:
     return min(size, size * (100 - PERCENT) // 100 + spare(size))
 
 
-def describe(texts: list[str | None], seen: set[int]) -> tuple[list, list, list]:
-    """Set size, set hash and, for sets not seen by this task, the prefix under the random order."""
+def broadcast_counts(counts: DataFrame) -> Broadcast:
+    """The most frequent shingles of (token, holders), in order, with their holders."""
+    frequent = sorted((r.token, r.holders) for r in counts.orderBy(F.desc("holders"), "token").limit(FREQUENT).collect())
+    return counts.sparkSession.sparkContext.broadcast(np.array([(-(1 << 63), 0), *frequent], np.int64).T.copy())
+
+
+def holders_of(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many sets hold each shingle; zero for those that are not frequent."""
+    known, holders = counts
+    at = np.searchsorted(known, tokens, "right") - 1
+    return np.where(known[at] == tokens, holders[at], 0)
+
+
+def sampled_counts(docs: DataFrame, text: str) -> Broadcast:
+    """Shingles that several different texts of a sample hold."""
+    some = docs.where(F.xxhash64(text) % SAMPLE == 0).select(F.col(text).alias("text")).distinct()
+    sets = add_from_text(some, "text", lambda: lambda texts: [[shingle_set(t).view(np.int64) for t in texts]], {"tokens": pa.list_(pa.int64())})
+    return broadcast_counts(sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("holders")).where("holders > 2"))
+
+
+def describe(texts: list[str | None], seen: set[int], counts: np.ndarray) -> tuple[list, list, list]:
+    """Set size, set hash and, for sets not seen by this task, the prefix with frequent shingles last."""
     sizes, hashes, prefixes = [], [], []
     for text in texts:
         tokens = shingle_set(text)
         own = set_hash(tokens) if len(tokens) else None
         sizes.append(len(tokens))
         hashes.append(own)
-        prefixes.append(tokens[: prefix_length(len(tokens))].view(np.int64) if own not in seen and own is not None else None)
+        if own is None or own in seen:
+            prefixes.append(None)
+        else:
+            tokens = tokens.view(np.int64)
+            prefixes.append(tokens[np.argsort(holders_of(tokens, counts), kind="stable")[: prefix_length(len(tokens))]])
         if len(seen) < 1_000_000:  # only saves repeated postings
             seen.add(own)
     return sizes, hashes, prefixes
@@ -98,14 +127,18 @@ def shared_counts(tokens: list[np.ndarray]) -> np.ndarray:
 
 
 def similar_pairs(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of similar sets: first those whose prefixes meet under another random order, then verified in full."""
-    prefixes = []
-    for own in tokens:
-        order = np.argsort(mix(own ^ ODD[4]))
-        prefixes.append(own[order[: prefix_length(len(own))]])
+    """Index pairs of similar sets: those whose prefixes meet under each of three orders, then verified in full."""
     sizes = np.array([len(t) for t in tokens])
     need = np.array([spare(int(n)) for n in sizes])
-    one, other = np.nonzero(np.triu(shared_counts(prefixes) >= np.minimum(need[:, None], need[None]), 1))
+    _, place, count = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+    held = np.split(count[place], np.cumsum(sizes)[:-1])
+    orders = [lambda own, held: np.lexsort((own, held)), lambda own, held: np.argsort(mix(own ^ ODD[4])), lambda own, held: np.argsort(mix(own ^ ODD[2]))]
+    meet = np.triu(np.ones((len(tokens), len(tokens)), bool), 1)
+    for order in orders:
+        if meet.any():
+            prefixes = [own[order(own, h)[: prefix_length(len(own))]] for own, h in zip(tokens, held, strict=True)]
+            meet &= shared_counts(prefixes) >= np.minimum(need[:, None], need[None])
+    one, other = np.nonzero(meet)
     if not len(one):
         return one, other
     rows, place = np.unique(np.concatenate([one, other]), return_inverse=True)
@@ -115,29 +148,24 @@ def similar_pairs(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rarest_shingles(sets: DataFrame) -> DataFrame:
-    """From (root, node, tokens), the shingles by which similar sets must meet: (root, node, n, typical, rarest, firsts).
+    """From (root, node, tokens), the shingles by which similar sets must meet: (root, node, n, rarest, firsts).
 
     With frequent shingles last, two similar sets share one among the first quarter and
     one more of the larger set (`rarest`) and the first seventh and one more of the smaller
-    (its first `firsts`). `typical` is the mean number of holders of the set's shingles.
+    (its first `firsts`).
     """
     counts = sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > FEW_HOLDERS)
-    frequent = sorted((r.token, r.holders) for r in counts.orderBy(F.desc("holders"), "token").limit(FREQUENT).collect())
-    shared = sets.sparkSession.sparkContext.broadcast(np.array([(-(1 << 63), 0), *frequent], np.int64).T.copy())
+    shared = broadcast_counts(counts)
 
     def start():
-        known, holders = shared.value
-
         def rarest(tokens: list[int]) -> tuple:
             own = np.array(tokens, np.int64)
-            at = np.searchsorted(known, own, "right") - 1
-            held = np.where(known[at] == own, holders[at], 0)
-            n, order = len(own), np.lexsort((own, held))
-            return n, float(held.mean()), own[order[: n * (100 - PERCENT) // 100 + 1]], n * (100 - PERCENT) // (100 + PERCENT) + 1
+            n, order = len(own), np.lexsort((own, holders_of(own, shared.value)))
+            return n, own[order[: n * (100 - PERCENT) // 100 + 1]], n * (100 - PERCENT) // (100 + PERCENT) + 1
 
         return lambda rows: list(zip(*map(rarest, rows), strict=True))
 
-    added = {"n": pa.int64(), "typical": pa.float64(), "rarest": pa.list_(pa.int64()), "firsts": pa.int64()}
+    added = {"n": pa.int64(), "rarest": pa.list_(pa.int64()), "firsts": pa.int64()}
     return add_from_text(sets, "tokens", start, added)
 
 
@@ -149,8 +177,8 @@ def similar_among(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return saved(both.where(100 * F.col("shared") >= PERCENT * (F.col("sizes") - F.col("shared"))).select("a", "b"))
 
 
-def large_group_links(sets: DataFrame) -> DataFrame:
-    """Edges (a, b) that link all similar sets of large groups, from rows of (root, node, tokens)."""
+def links_between_parts(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The edges (a, b) that `links` lacks to connect all similar sets, from rows of (root, node, tokens)."""
     nodes, shingle = saved(rarest_shingles(sets)), ["root", "token"]
     near = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * PERCENT
 
@@ -162,9 +190,6 @@ def large_group_links(sets: DataFrame) -> DataFrame:
         return (parted.join(open_, "root", "left_semi").select("root", "node", "n", "part", "firsts", F.posexplode("rarest").alias("place", "token"))
                 .withColumn("first", F.col("place") < F.col("firsts")))
 
-    typical = nodes.groupBy("root").agg(F.max(F.struct("typical", "node", "n")).alias("one")).select("root", F.col("one.node").alias("a"), F.col("one.n").alias("other_n"))
-    links = similar_among(nodes.join(typical, "root").where((F.col("a") != F.col("node")) & near).select("a", F.col("node").alias("b")), sets)
-
     parted = in_parts(links)
     leaders = (parted.groupBy(shingle).agg(F.min(F.struct("node", "n", "part")).alias("one"), F.max("first").alias("any_first"), F.min("part").alias("low"), F.max("part").alias("high"))
                .where("any_first and low <> high").select(*shingle, F.col("one.node").alias("a"), F.col("one.n").alias("other_n"), F.col("one.part").alias("other_part")))
@@ -182,20 +207,20 @@ def large_group_links(sets: DataFrame) -> DataFrame:
 
 def verified_links(docs: DataFrame, groups: DataFrame, firsts: DataFrame, key: str, text: str) -> DataFrame:
     """Edges (a, b) between similar sets. `firsts` has one document for each set; only their texts are read again."""
-    large = groups.groupBy("root").agg((F.count("*") > GROUP_SETS).alias("large"))
-    wanted = saved(groups.join(large, "root").join(firsts, F.col("node") == F.col("set_hash")).select(F.col("first_key").alias("_key"), "node", "root", "large"))
-    any_large = not wanted.where("large").isEmpty()
-    few = wanted.count() <= BROADCAST_SETS  # else the texts are shuffled
+    blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    wanted = saved(groups.join(blocks, "root").join(firsts, F.col("node") == F.col("set_hash")).select(F.col("first_key").alias("_key"), "node", "root", "blocks"))
 
     def members(rows: DataFrame, read: Callable[[str], tuple], added: dict[str, pa.DataType]) -> DataFrame:
-        rows = F.broadcast(rows) if few else rows
-        texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(rows, "_key").select("root", "node", "text")
+        rows = F.broadcast(rows) if rows.count() <= BROADCAST_SETS else rows  # else the texts are shuffled
+        texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(rows, "_key").drop("_key")
         return add_from_text(texts, "text", lambda: lambda some: list(zip(*map(read, some), strict=True)), added)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         own = [set_hash(np.frombuffer(t, np.uint64)) for t in group.tokens]  # another where a key repeats with another text
         group = group[group.node == own].drop_duplicates("node")
         nodes = group.node.to_numpy()
+        if len(nodes) < 2:
+            return pd.DataFrame({"a": nodes[:0], "b": nodes[:0]})
         one, other = similar_pairs([np.frombuffer(t, np.uint64) for t in group.tokens])
         # One edge for each set but the first of its component says as much as all pairs.
         root = np.arange(len(nodes))
@@ -207,17 +232,23 @@ def verified_links(docs: DataFrame, groups: DataFrame, firsts: DataFrame, key: s
         linked = root != np.arange(len(nodes))
         return pd.DataFrame({"a": nodes[linked], "b": nodes[root[linked]]})
 
-    small = members(wanted.where("not large"), lambda t: (shingle_set(t).tobytes(),), {"tokens": pa.binary()})
-    links = small.groupBy("root").applyInPandas(compare, "a long, b long")
-    if not any_large:
+    shown = F.expr(f"if(blocks > 1 and pmod(xxhash64(node, 1), blocks * {max(1, BLOCK_SETS // COMMON_SETS)}) = 0, sequence(0, blocks - 1), array(cast(pmod(xxhash64(node), blocks) as int)))")
+    sets = members(wanted, lambda t: (shingle_set(t).tobytes(),), {"tokens": pa.binary()}).withColumn("block", F.explode(shown))
+    links = saved(sets.groupBy("root", "block").applyInPandas(compare, "a long, b long"))
+
+    # Sets of different blocks may still lack a link where a group is left in parts.
+    split = wanted.where("blocks > 1")
+    parts = split.join(connected_components(links).withColumnRenamed("root", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    open_ = saved(parts.groupBy("root").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("root"))
+    if open_.isEmpty():
         return links
 
     def described(text: str) -> tuple[np.ndarray, int]:
         tokens = shingle_set(text)
         return tokens.view(np.int64), set_hash(tokens)
 
-    sets = members(wanted.where("large"), described, {"tokens": pa.list_(pa.int64()), "own": pa.int64()})
-    return links.union(large_group_links(saved(sets.where("own = node").drop("own").dropDuplicates(["node"]))))
+    sets = members(saved(split.join(open_, "root", "left_semi")), described, {"tokens": pa.list_(pa.int64()), "own": pa.int64()})
+    return links.union(links_between_parts(saved(sets.where("own = node").select("root", "node", "tokens").dropDuplicates(["node"])), links))
 
 
 def join_shingles(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -227,9 +258,11 @@ def join_shingles(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     each by its own text. A row without a key gets the component of the texts it
     equals, or null.
     """
+    counts = sampled_counts(docs, text)
+
     def start():
         seen: set[int] = set()
-        return lambda texts: describe(texts, seen)
+        return lambda texts: describe(texts, seen, counts.value)
 
     sets = saved(add_from_text(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", start,
                                {"n_shingles": pa.int64(), "set_hash": pa.int64(), "prefix": pa.list_(pa.int64())}))

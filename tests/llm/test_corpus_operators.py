@@ -178,9 +178,9 @@ def test_texts_that_only_share_a_passage_are_not_compared(spark):
     assert len(rarest) == len(set(rarest))
 
 
-@pytest.mark.parametrize("group_sets", [400, 2])
-def test_shingle_join_finds_every_link(spark, texts, monkeypatch, group_sets):
-    monkeypatch.setattr(shingle_join, "GROUP_SETS", group_sets)  # 2: nearly all groups are large
+@pytest.mark.parametrize("block_sets", [400, 3])
+def test_shingle_join_finds_every_link(spark, texts, monkeypatch, block_sets):
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", block_sets)  # 3: most groups take several blocks
     rng = random.Random(7)
     made = list(texts[:60])
     for text in texts[20:60]:  # copies with some words changed, near the limit on both sides
