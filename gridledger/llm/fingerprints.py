@@ -8,11 +8,14 @@ recovered. If some are stuck, both tables are built anew at twice the size and
 with other bits of the digests choosing the cells.
 
 Tables are made of groups of 48 cells, with one group for every dozen digests or
-so, which keeps the work in proportion to the length of a text.
+so, and each group is built and peeled from its own digests alone. Digests are dealt to
+the groups in two steps, so a long text costs little more than many short ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ PIECE = r"[^\n]{1,100}[^\n.!?]{0,100}[.!?]*"  # a line; a long one is cut at the
 GROUP_DIGESTS = 12
 PART = 16  # cells in each of a group's three parts
 CHOICES = (0, 4, 32, 36)  # first bit of a digest that chooses its cells, by attempt
-RETRIES = 7
+RETRIES = 4
 
 
 def paragraph_digests(text: str) -> str:
@@ -40,42 +43,57 @@ def in_cell(digest: str, cell: str, first_bit: int) -> str:
     return f"(shiftrightunsigned({digest}, 8 * ({cell} div {PART}) + {first_bit}) & {PART - 1}) = {cell} % {PART}"
 
 
-def sketch(digests: str, groups: str, first_bit: int = 0) -> str:
-    """SQL for the table of an array of digests: an array of groups, each an array of 48 cells (n, k, x)."""
-    cell = ("named_struct('n', size(m), 'k', aggregate(m, 0L, (a, d) -> a ^ d), 'x', aggregate(m, 0, (a, d) -> a ^ hash(d)))")
-    cells = f"transform(sequence(0, {3 * PART - 1}), c -> transform(array(filter(own, d -> {in_cell('d', 'c', first_bit)})), m -> {cell})[0])"
-    return (f"transform(sequence(0, {groups} - 1), g -> transform(array(filter({digests}, d -> (hash(d) & ({groups} - 1)) = g)), own -> {cells})[0])")
+def for_each_group(one: str, other: str, groups: str, make: Callable[[str, str], str]) -> str:
+    """SQL for an array of what `make` gives for each group's own digests of two arrays.
+
+    Digests are dealt to the groups in two steps, first to about the root of their number, so
+    that a long text is not searched through once for every group.
+    """
+    def dealt(one: str, other: str, mask: str, to: str) -> str:
+        return f"array(named_struct('a', filter({one}, d -> (hash(d) & ({mask} - 1)) = {to}), 'b', filter({other}, d -> (hash(d) & ({mask} - 1)) = {to})))"
+
+    group = f"transform({dealt('near.a', 'near.b', groups, 'g')}, own -> {make('own.a', 'own.b')})[0]"
+    some = f"transform({dealt(one, other, 'low', 'l')}, near -> transform(sequence(l, {groups} - 1, low), g -> {group}))[0]"
+    return f"transform(array(cast(pow(2, floor(log2({groups}) / 2)) as int)), low -> flatten(transform(sequence(0, low - 1), l -> {some})))[0]"
+
+
+def sketch(digests: str, first_bit: int = 0) -> str:
+    """SQL for the table of one group's digests: an array of 48 cells (n, k, x)."""
+    cell = "named_struct('n', size(m), 'k', aggregate(m, 0L, (a, d) -> a ^ d), 'x', aggregate(m, 0, (a, d) -> a ^ hash(d)))"
+    return f"transform(sequence(0, {3 * PART - 1}), c -> transform(array(filter({digests}, d -> {in_cell('d', 'c', first_bit)})), m -> {cell})[0])"
 
 
 def subtract(one: str, other: str) -> str:
-    """SQL for the cell-wise difference of two tables of one size."""
-    return f"zip_with({one}, {other}, (g, h) -> zip_with(g, h, (p, q) -> named_struct('n', p.n - q.n, 'k', p.k ^ q.k, 'x', p.x ^ q.x)))"
+    """SQL for the cell-wise difference of two groups' tables."""
+    return f"zip_with({one}, {other}, (p, q) -> named_struct('n', p.n - q.n, 'k', p.k ^ q.k, 'x', p.x ^ q.x))"
 
 
 def peel(table: str, first_bit: int = 0) -> str:
-    """SQL for the digests that two versions do not share, from their difference; null if some cannot be recovered."""
+    """SQL for the digests that two versions of a group do not share, from their difference; null if some cannot be recovered."""
     single = "array_distinct(transform(filter(s.cells, c -> abs(c.n) = 1 and hash(c.k) = c.x), c -> named_struct('n', c.n, 'k', c.k)))"
     take = f"transform(s.cells, (c, i) -> aggregate(filter(found, p -> {in_cell('p.k', 'i', first_bit)}), c, (a, p) -> named_struct('n', a.n - p.n, 'k', a.k ^ p.k, 'x', a.x ^ hash(p.k))))"
     round_ = f"transform(array({single}), found -> if(size(found) = 0, s, named_struct('cells', {take}, 'got', concat(s.got, transform(found, p -> p.k)))))[0]"
-    start = "named_struct('cells', g, 'got', cast(array() as array<bigint>))"
-    group = f"aggregate(sequence(1, 12), {start}, (s, r) -> {round_}, s -> if(forall(s.cells, c -> c.n = 0 and c.k = 0), s.got, null))"
-    groups = f"transform({table}, g -> {group})"
-    return f"transform(array({groups}), all -> if(exists(all, a -> a is null), null, flatten(all)))[0]"
+    start = f"named_struct('cells', {table}, 'got', cast(array() as array<bigint>))"
+    return f"aggregate(sequence(1, 12), {start}, (s, r) -> {round_}, s -> if(forall(s.cells, c -> c.n = 0 and c.k = 0), s.got, null))"
 
 
 def differing_digests(one: str, other: str) -> str:
     """SQL for the digests of paragraphs that only one of two texts has, given both texts' digests.
 
-    The first attempt uses tables of the larger text's own size; each retry doubles
-    them. Null is left only if all of them fail, which 64-bit digests make
-    practically impossible.
+    Tables have the larger text's own size. A group that cannot be peeled is built anew from its
+    digests in twice as many parts, with other bits choosing the cells, and so on. Null is left only
+    if all attempts fail, which 64-bit digests make practically impossible.
     """
-    tries = []
-    for i in range(RETRIES + 1):
-        size = f"(greatest({group_count(one)}, {group_count(other)}) * {1 << i})"
+    def attempt(i: int, one: str, other: str) -> str:
         bit = CHOICES[i % len(CHOICES)]
-        tries.append(f"transform(array({size}), w -> {peel(subtract(sketch(one, 'w', bit), sketch(other, 'w', bit)), bit)})[0]")
-    return f"coalesce({', '.join(tries)})"
+        if not i:
+            return peel(subtract(sketch(one, bit), sketch(other, bit)), bit)
+        own = [f"filter({side}, d -> (shiftrightunsigned(hash(d), 20) & {(1 << i) - 1}) = h)" for side in (one, other)]
+        parts = f"transform(sequence(0, {(1 << i) - 1}), h -> {peel(subtract(*(sketch(side, bit) for side in own)), bit)})"
+        return f"transform(array({parts}), all -> if(exists(all, a -> a is null), null, flatten(all)))[0]"
+
+    tries = for_each_group(one, other, "w", lambda a, b: f"coalesce({', '.join(attempt(i, a, b) for i in range(RETRIES + 1))})")
+    return f"transform(array(greatest({group_count(one)}, {group_count(other)})), w -> transform(array({tries}), all -> if(exists(all, a -> a is null), null, flatten(all)))[0])[0]"
 
 
 def likeness(one: str, other: str) -> str:
@@ -92,7 +110,8 @@ def printed(table: str) -> str:
 
 def fingerprint(digests: str) -> str:
     """SQL for the printed table at the text's own size; equal texts have equal fingerprints."""
-    return f"concat({group_count(digests)}, '|', {printed(f'transform(array({group_count(digests)}), w -> {sketch(digests, chr(119))})[0]')})"
+    table = for_each_group(digests, "array()", "w", lambda own, _: sketch(own))
+    return f"transform(array({group_count(digests)}), w -> concat(w, '|', {printed(table)}))[0]"
 
 
 def next_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -114,9 +133,13 @@ def next_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
 
 def compare_versions(pairs: DataFrame) -> DataFrame:
-    """Adds fingerprints and likenesses to rows with text, edited_text and next_text."""
-    for column in ("text", "edited_text", "next_text"):
-        pairs = pairs.withColumn(f"{column}_digests", F.expr(paragraph_digests(column)))
-    own, edited, following = "text_digests", "edited_text_digests", "next_text_digests"
-    return pairs.select("*", F.expr(fingerprint(own)).alias("fingerprint"), F.expr(fingerprint(edited)).alias("edited_fingerprint"),
-                        F.expr(likeness(own, edited)).alias("near_edited"), F.expr(likeness(own, following)).alias("near_next")).drop(own, edited, following)
+    """Adds fingerprints and likenesses to rows with text, edited_text and next_text.
+
+    A generator makes the digests, as the optimizer would otherwise copy their expressions
+    into those of the tables, and each text would be read again for every group of cells.
+    """
+    columns = {"_own": "text", "_edited": "edited_text", "_following": "next_text"}
+    digests = ", ".join(f"'{name}', {paragraph_digests(text)}" for name, text in columns.items())
+    pairs = pairs.select("*", F.expr(f"inline(array(named_struct({digests})))"))
+    return pairs.select("*", F.expr(fingerprint("_own")).alias("fingerprint"), F.expr(fingerprint("_edited")).alias("edited_fingerprint"),
+                        F.expr(likeness("_own", "_edited")).alias("near_edited"), F.expr(likeness("_own", "_following")).alias("near_next")).drop(*columns)

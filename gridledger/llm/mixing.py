@@ -69,7 +69,7 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: i
 
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (buckets.withColumn("words_before", F.coalesce(F.sum("words").over(before), F.lit(0))).alias("b")
-            .join(targets.alias("t"), F.expr("b.source <=> t.source and words_before <= rest and rest < words_before + words"))
+            .join(targets.alias("t"), F.expr("b.source <=> t.source and rest > 0 and words_before <= rest and rest < words_before + words"))
             .selectExpr("b.source as cut_source", "bucket as cut_bucket", "rest - words_before as missing"))
     cuts = saved(cuts)
     inside = Window.partitionBy("cut_source").orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs:
     """The mixed corpus: the rows and columns of `docs`, each as often as the mix takes it.
 
     Null is a source of its own. Documents without words weigh nothing; they are
-    repeated like others of their source. Rows of one key get the same draw. An
+    repeated like others of their source, and never beyond its limit. Rows of one key get the same draw. An
     empty table stays empty.
     """
     plan = plan_mix(sized(docs, key, text, source, seed), weights, max_epochs)

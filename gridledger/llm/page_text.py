@@ -11,6 +11,7 @@ unless they hold an article or main element, as wrappers around a page do.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame
 
 from gridledger.llm.text_maps import add_from_text
 
+# As in browsers, a quote opens a value only after an equals sign, and a tag that never ends takes the rest of the page.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|iframe|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
-ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?>=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+MAX_DEPTH = 512  # elements nested deeper stand beside each other, as in browsers
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,6 +62,7 @@ def read_blocks(html: str) -> tuple[list[int], list[str], list[tuple[int, str, f
     """The page's elements as parents and tags, and its blocks of text as (element, text, share of links)."""
     parents, tags, out, blocks = [-1], ["html"], [False], []
     open_: list[tuple[str, int]] = [("html", 0)]
+    within: Counter[str] = Counter()  # open elements by tag
     words: list[str] = []
     linked, in_link, at = 0, 0, 0
 
@@ -86,24 +90,34 @@ def read_blocks(html: str) -> tuple[list[int], list[str], list[tuple[int, str, f
                 in_link = 0 if m[2] else 1
         elif m[2]:
             end_block()
-            if any(t == tag for t, _ in open_[1:]):
-                while open_.pop()[0] != tag:
-                    pass
+            if within[tag]:
+                while (last := open_.pop()[0]) != tag:
+                    within[last] -= 1
+                within[tag] -= 1
         else:
             end_block()
             if open_[-1][0] in CLOSES.get(tag, ()) or open_[-1][0] == "p":  # a block ends an open paragraph
-                open_.pop()
+                within[open_.pop()[0]] -= 1
             if tag not in VOID and tag != "html":
                 parents.append(open_[-1][1])
                 tags.append(tag)
-                out.append(unwanted(tag, m[4], any(t == "article" for t, _ in open_)))
-                open_.append((tag, len(tags) - 1))
+                out.append(unwanted(tag, m[4], within["article"] > 0))
+                if len(open_) < MAX_DEPTH:
+                    open_.append((tag, len(tags) - 1))
+                    within[tag] += 1
     end_block()
 
     holds = [False] * len(tags)  # an article or main element
     for element in range(len(tags) - 1, 0, -1):  # elements follow their parents
         if holds[element] or tags[element] in ("article", "main") and not out[element]:
             holds[parents[element]] = True
+    if "form" in tags:  # one around the whole page is no form to fill in
+        written, total = [0] * len(tags), sum(len(text) for at, text, _ in blocks if tags[at] == "p")
+        for element, text, links in blocks:
+            written[element] += len(text) if tags[element] == "p" and links < MOSTLY_LINKS else 0
+        for element in range(len(tags) - 1, 0, -1):
+            written[parents[element]] += written[element]
+            holds[element] |= tags[element] == "form" and 2 * written[element] > total
     for element in range(1, len(tags)):
         out[element] = out[parents[element]] or out[element] and not holds[element]
     return parents, tags, [block for block in blocks if not out[block[0]]]
@@ -142,9 +156,17 @@ def main_text(html: str | None) -> str:
     while around > 0 and tags[around] not in ("article", "main"):
         around = parents[around]
     best = around or best  # the whole article, where the page marks it
+    main = best if tags[best] == "article" and tags.count("article") == 1 else 0
+    while main > 0 and tags[main] != "main":
+        main = parents[main]  # may hold a title and lead before its only article
     shared = around_all[-1] if around_all and not around else None
     kept = {best} | {e for e, p in points.items() if parents[e] == parents[best] and p >= max(10, points.get(best, 0) / 5)}
 
+    def under(element: int, holder: int) -> bool:
+        while element > holder:  # elements follow their parents
+            element = parents[element]
+        return element == holder
+
     def inside(element: int, text: str, links: float) -> bool:
         if parents[element] == parents[best] and tags[element] == "p" and links < 0.25 and len(text) > 80:
             return True
@@ -152,7 +174,13 @@ def main_text(html: str | None) -> str:
             element = parents[element]
         return element >= 0
 
-    return "\n\n".join(text for element, text, links in blocks if inside(element, text, links))
+    kept_blocks, begun = [], False
+    for element, text, links in blocks:
+        chosen = inside(element, text, links)
+        begun |= chosen
+        if chosen or main > 0 and not begun and links < MOSTLY_LINKS and under(element, main):
+            kept_blocks.append(text)
+    return "\n\n".join(kept_blocks)
 
 
 def extract_texts(pages: DataFrame, html: str = "html", column: str = "text") -> DataFrame:

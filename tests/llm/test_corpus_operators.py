@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -279,3 +280,31 @@ def test_empty_tables_give_empty_results(spark):
     assert languages.identify(docs, languages.fit_languages(docs)).count() == 0
     assert quality.score_quality(docs, quality.fit_quality(docs, label="doc_id")).count() == 0
     assert benchmark_overlap.find_benchmark(docs, docs, item="doc_id").count() == 0
+
+
+BODY = "A paragraph with enough words, commas, and length to count as the text of an article."
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><form action='/'><div class='nav'>Home</div><div><p>{BODY}</p><p>{BODY}</p></div><input name='q'></form></body>",
+    f"<body><div><p title=don't>{BODY}</p><p title=it's>{BODY}</p></div></body>",
+    f"<body><p data-x='<p>'>{BODY}</p><p title='class=ad'>{BODY}</p><form><p>Name</p></form></body>"])
+def test_text_in_forms_and_odd_attributes_stays(page):
+    assert page_text.main_text(page) == f"{BODY}\n\n{BODY}"
+
+
+def test_title_and_lead_before_the_article_stay():
+    page = f"<body><main><h1>Title</h1><p>Lead.</p><p><a href='/'>All news</a></p><article><p>{BODY}</p></article><p><a href='/'>More</a></p></main></body>"
+    assert page_text.main_text(page) == f"Title\n\nLead.\n\n{BODY}"
+
+
+@pytest.mark.parametrize("piece", ["<div ", "<div>", "<div><p>word", "<!", "<a href=\"", "<script "])
+def test_broken_markup_takes_time_in_proportion(piece):
+    began = time.process_time()
+    page_text.main_text(f"<p>{BODY}</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 10  # a second or so; hours if it grew with the square
+
+
+def test_groups_that_cannot_be_peeled_are_built_larger(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "GROUP_DIGESTS", 80)  # far too many for 48 cells
+    test_fingerprints_give_the_share_of_common_lines(spark)
