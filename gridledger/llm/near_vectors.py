@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridledger.llm.components import connected_components
+from gridledger.llm.components import connected_components, join_groups
 from gridledger.llm.shipping import ship_library
 from gridledger.llm.storage import saved
 from gridledger.llm.text_maps import add_from_text
@@ -143,18 +143,6 @@ def similar(one: Tile, other: Tile, similarity: float) -> Iterator[tuple[np.ndar
         yield i[sure], j[sure]
 
 
-def join_groups(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The smallest index of each group after the links (one, other) are added."""
-    while (root[one] != root[other]).any():
-        a, b = root[one], root[other]
-        low = np.minimum(a, b)
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
-        while (root[root] != root).any():
-            root = root[root]
-    return root
-
-
 def compare_tiles(rows: pd.DataFrame, kind: str, similarity: float) -> pd.DataFrame:
     """Links within a tile or between two: for each linked vector its number of links and one vector of its group."""
     low, high = rows.low.iat[0], rows.high.iat[0]

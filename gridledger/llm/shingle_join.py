@@ -33,7 +33,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.llm.components import connected_components
+from gridledger.llm.components import connected_components, join_groups
 from gridledger.llm.shingles import ODD, mix, set_hash, shingle_set
 from gridledger.llm.storage import saved
 from gridledger.llm.text_maps import add_from_text
@@ -223,12 +223,7 @@ def verified_links(docs: DataFrame, groups: DataFrame, firsts: DataFrame, key: s
             return pd.DataFrame({"a": nodes[:0], "b": nodes[:0]})
         one, other = similar_pairs([np.frombuffer(t, np.uint64) for t in group.tokens])
         # One edge for each set but the first of its component says as much as all pairs.
-        root = np.arange(len(nodes))
-        while len(one) and (root[one] != root[other]).any():
-            low = np.minimum(root[one], root[other])
-            np.minimum.at(root, one, low)
-            np.minimum.at(root, other, low)
-            root = root[root]
+        root = join_groups(np.arange(len(nodes)), one, other)
         linked = root != np.arange(len(nodes))
         return pd.DataFrame({"a": nodes[linked], "b": nodes[root[linked]]})
 
