@@ -60,7 +60,8 @@ def for_each_group(one: str, other: str, groups: str, make: Callable[[str, str],
 def sketch(digests: str, first_bit: int = 0) -> str:
     """SQL for the table of one group's digests: an array of 48 cells (n, k, x)."""
     cell = "named_struct('n', size(m), 'k', aggregate(m, 0L, (a, d) -> a ^ d), 'x', aggregate(m, 0, (a, d) -> a ^ hash(d)))"
-    return f"transform(sequence(0, {3 * PART - 1}), c -> transform(array(filter({digests}, d -> {in_cell('d', 'c', first_bit)})), m -> {cell})[0])"
+    chosen = f"filter({digests}, d -> (shiftrightunsigned(d, bit) & {PART - 1}) = c)"  # as in_cell, part by part
+    return f"flatten(transform(array({first_bit}, {first_bit + 8}, {first_bit + 16}), bit -> transform(sequence(0, {PART - 1}), c -> transform(array({chosen}), m -> {cell})[0])))"
 
 
 def subtract(one: str, other: str) -> str:
