@@ -82,16 +82,18 @@ def generation_mix(dispatch: DataFrame) -> DataFrame:
         share_pct("_total", "_region_total").alias("percentage_of_total_regional_dispatch"))
 
 
-def unit_dispatch_totals(enriched: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataFrame:
-    """Energy, observed intervals, possible energy and capacity factor per generator group
-    (unit plus its attributes, so a unit whose attributes changed gives several groups).
+def unit_sums(enriched: DataFrame, *by: str) -> DataFrame:
+    """Exact dispatch sum and number of readings per generator group, and per ``by`` as well.
 
-    The capacity factor divides the already rounded energy, and the interval
-    count includes readings without a value.
+    Sums per dispatch date add up to the sums over all dates.
     """
-    sums = enriched.groupBy(*UNIT_GROUP).agg(
+    return enriched.groupBy(*by, *UNIT_GROUP).agg(
         exact_sum("dispatch_mw").alias("_mw"),
         F.count("interval_datetime").alias("interval_count"))
+
+
+def unit_measures(sums: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataFrame:
+    """Energy, possible energy and capacity factor from the sums of each generator group."""
     return sums.select(
         *UNIT_GROUP, F.col("_mw").cast("double").alias("total_dispatch_mw"), "interval_count",
         energy_mwh("_mw", minutes).alias("total_dispatch_mwh"),
@@ -100,11 +102,26 @@ def unit_dispatch_totals(enriched: DataFrame, minutes: int = INTERVAL_MINUTES) -
         .alias("capacity_factor_pct"))
 
 
-def top_generators(enriched: DataFrame, k: int = 10, minutes: int = INTERVAL_MINUTES) -> DataFrame:
+def unit_dispatch_totals(enriched: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataFrame:
+    """Energy, observed intervals, possible energy and capacity factor per generator group
+    (unit plus its attributes, so a unit whose attributes changed gives several groups).
+
+    The capacity factor divides the already rounded energy, and the interval
+    count includes readings without a value.
+    """
+    return unit_measures(unit_sums(enriched), minutes)
+
+
+def leading_generators(totals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` generator groups with the most energy, ties by unit then attributes."""
-    ranked = top_k(unit_dispatch_totals(enriched, minutes), "total_dispatch_mwh", k, UNIT_GROUP)
-    return ranked.select(F.col("station_name").alias("station"), "owner", "fuel_type",
-                         F.col("region_id").alias("region"), "total_dispatch_mwh", "capacity_factor_pct")
+    return top_k(totals, "total_dispatch_mwh", k, UNIT_GROUP).select(
+        F.col("station_name").alias("station"), "owner", "fuel_type",
+        F.col("region_id").alias("region"), "total_dispatch_mwh", "capacity_factor_pct")
+
+
+def top_generators(enriched: DataFrame, k: int = 10, minutes: int = INTERVAL_MINUTES) -> DataFrame:
+    """Gold report C over enriched readings; see ``leading_generators`` for the order."""
+    return leading_generators(unit_dispatch_totals(enriched, minutes), k)
 
 
 def report_pack(demand: DataFrame, dispatch: DataFrame, enriched: DataFrame) -> DataFrame:

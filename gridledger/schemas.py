@@ -33,11 +33,20 @@ GENERATOR_REGISTER_CSV = _struct(
     ("registered_capacity_mw", D), ("owner", S),
 )
 
+# Daily register copies kept side by side, by the date of the copy.
+REGISTER_COPIES = T.StructType([*GENERATOR_REGISTER_CSV.fields, T.StructField("snapshot_date", DT)])
+
 LINEAGE = _struct(("ingestion_date", DT), ("source_file_name", S), ("ingested_at", TS))
 
 REGION_DEMAND_BRONZE = T.StructType(REGION_DEMAND_CSV.fields + LINEAGE.fields)
 UNIT_DISPATCH_BRONZE = T.StructType(UNIT_DISPATCH_CSV.fields + LINEAGE.fields)
 
+# Landing lines that do not fit their feed's declared columns.
+QUARANTINE = _struct(
+    ("source_file_name", S), ("interval_datetime", S), ("series_id", S), ("reason", S),
+    ("bad_fields", S), ("line", S), ("ingested_at", TS), ("ingestion_date", DT),
+)
+
 REGION_DEMAND_SILVER = _struct(
     ("interval_datetime", TS), ("dispatch_date", DT), ("region_id", S), ("rrp", D),
     ("total_demand_mw", D), ("scheduled_generation_mw", D),

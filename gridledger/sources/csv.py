@@ -36,15 +36,19 @@ def read_csv_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFra
 
 
 def read_csv_declared(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
-                      recursive: bool = False) -> DataFrame:
+                      recursive: bool = False, bad_line: str | None = None) -> DataFrame:
     """Header CSV typed by ``schema``; a file whose header names differ raises at read time.
 
-    Interval times stay text; numbers that do not parse become null.
+    Interval times stay text; numbers that do not parse become null. ``bad_line`` names a text
+    column of ``schema`` that takes the whole line where it does not fit the other columns.
     """
     reader = (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
               .option("mode", "PERMISSIVE").schema(schema))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
+    if bad_line:
+        # Without all columns the reader could not tell a line with fields too many or too few.
+        reader = reader.option("columnNameOfCorruptRecord", bad_line).option("columnPruning", "false")
     return reader.csv(path)
 
 

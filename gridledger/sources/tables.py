@@ -39,6 +39,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Creates ``path`` and its parents where they are missing."""
+    fs, p = _jvm_fs(spark, path)
+    fs.mkdirs(p)
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Moves ``src`` to ``dst``, creating ``dst``'s parent; replaces nothing."""
     fs, s = _jvm_fs(spark, src)
