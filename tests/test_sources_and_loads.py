@@ -17,7 +17,7 @@ from gridledger.functions.time import parse_interval_time
 from gridledger.operators.dedupe import DISPATCH_SURVIVOR_ORDER, dedupe_on_grain
 from gridledger.plans import loads
 from gridledger.sources.csv import read_csv_declared, scan_csv_checked
-from gridledger.sources.landing import scan_dated_landing, write_dated_landing
+from gridledger.sources.landing import OPEN_FILES, scan_dated_landing, write_csv_files, write_dated_landing
 from gridledger.sources.mailbox import extract_attachments
 from gridledger.sources.tables import write_bronze
 from gridledger.streaming import jobs
@@ -174,3 +174,16 @@ def test_stamp_ingestion_date_replays_a_day(spark):
 
     df = stamp_ingestion_date(spark.createDataFrame([(1,)], "x int"), "2024-01-05")
     assert df.first()["ingestion_date"] == dt.date(2024, 1, 5)
+
+
+def test_landing_files_are_written_unsorted_and_whole(spark, workdir):
+    def written(files: int) -> str:
+        rows = spark.range(files * 5).selectExpr("id", f"concat('f{files}/', id % {files}, '.csv') AS path")
+        counts = write_csv_files(rows.coalesce(1), workdir, "path", ["id"]).collect()
+        assert [r["row_count"] for r in counts] == [5] * files
+        assert spark.read.option("header", "true").csv(f"{workdir}/f{files}").distinct().count() == files * 5
+        plans = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return next(p for p in (plans.apply(i).physicalPlanDescription() for i in reversed(range(plans.size()))) if "WriteFiles" in p)
+
+    assert "Sort" not in written(3)
+    written(OPEN_FILES * 10)  # more than a task keeps open
