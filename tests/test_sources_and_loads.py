@@ -16,7 +16,7 @@ from gridledger import schemas
 from gridledger.functions.time import parse_interval_time
 from gridledger.operators.dedupe import DISPATCH_SURVIVOR_ORDER, dedupe_on_grain
 from gridledger.plans import loads
-from gridledger.sources.csv import read_csv_declared, scan_csv_checked
+from gridledger.sources.csv import read_csv_declared, scan_csv_checked, stamp_from_manifest
 from gridledger.sources.landing import OPEN_FILES, scan_dated_landing, write_csv_files, write_dated_landing
 from gridledger.sources.mailbox import extract_attachments
 from gridledger.sources.tables import write_bronze
@@ -176,6 +176,15 @@ def test_stamp_ingestion_date_replays_a_day(spark):
     assert df.first()["ingestion_date"] == dt.date(2024, 1, 5)
 
 
+def test_recorded_load_clocks_move_no_rows_between_tasks(spark, workdir):
+    path = _write(workdir, "raw/f.csv", HEADER + "2024-01-01 00:05:00,U1,R1,1.5,2.0,GAS\n")
+    clock = (dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 3))
+    manifest = spark.createDataFrame([("raw/f.csv", *clock)], "source_file_name string, ingestion_date date, ingested_at timestamp")
+    stamped = stamp_from_manifest(read_csv_declared(spark, path, schemas.UNIT_DISPATCH_CSV), workdir, manifest)
+    assert "hashpartitioning" not in stamped._jdf.queryExecution().executedPlan().toString()
+    assert [(r["ingestion_date"], r["ingested_at"]) for r in stamped.collect()] == [clock]
+
+
 def test_landing_files_are_written_unsorted_and_whole(spark, workdir):
     def written(files: int) -> str:
         rows = spark.range(files * 5).selectExpr("id", f"concat('f{files}/', id % {files}, '.csv') AS path")
