@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gridledger.plans import loads, queries, reports
+from gridledger.sources.tables import write_silver
 
 
 def _plan(df) -> str:
@@ -80,3 +81,15 @@ def test_enriched_refresh_with_a_shuffled_history_keeps_rows_and_gathers_dates(s
 def test_audits_compare_only_the_rows_of_repeated_keys(spark, small_dir):
     plan = _plan(queries.dispatch_grain_check(spark, small_dir))
     assert "Expand" in plan and "LeftSemi" in plan.split("Expand")[1]
+
+
+def test_enriched_refresh_shuffles_no_attributes_and_no_stored_readings(spark, small_dir, workdir, monkeypatch):
+    write_silver(queries._silver_dispatch(spark, small_dir), f"{workdir}/silver")
+    facts = loads.read_silver(spark, f"{workdir}/silver", loads.DISPATCH)
+    history = queries._history(spark, small_dir).localCheckpoint()
+    joined_first = "REBALANCE_PARTITIONS_BY_COL"
+    assert joined_first not in _plan(loads._enriched_for_write(facts, history, stored=True))
+    above_join = _plan(loads._enriched_for_write(facts, history)).split("BroadcastHashJoin")[0]
+    assert joined_first not in above_join
+    monkeypatch.setattr(loads, "VERSIONS_SENT", 0)
+    assert joined_first in _plan(loads._enriched_for_write(facts, history, stored=True))
