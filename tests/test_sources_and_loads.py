@@ -13,12 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridledger import schemas
+from gridledger.config import MAIL_PREFIX
 from gridledger.functions.time import parse_interval_time
 from gridledger.operators.dedupe import DISPATCH_SURVIVOR_ORDER, dedupe_on_grain
 from gridledger.plans import loads
-from gridledger.sources.csv import read_csv_declared, scan_csv_checked, stamp_from_manifest
+from gridledger.sources.csv import read_csv_declared, relative_path, scan_csv_checked, stamp_from_manifest
 from gridledger.sources.landing import OPEN_FILES, scan_dated_landing, write_csv_files, write_dated_landing
-from gridledger.sources.mailbox import extract_attachments
+from gridledger.sources.mailbox import extract_attachments, stamp_mail
 from gridledger.sources.tables import write_bronze
 from gridledger.streaming import jobs
 
@@ -196,3 +197,13 @@ def test_landing_files_are_written_unsorted_and_whole(spark, workdir):
 
     assert "Sort" not in written(3)
     written(OPEN_FILES * 10)  # more than a task keeps open
+
+
+def test_lineage_of_landing_files_needs_no_pattern_unless_they_came_by_mail(spark):
+    received = dt.datetime(2024, 1, 5, 6, tzinfo=dt.timezone.utc)
+    mailed = f"day/{MAIL_PREFIX}{int(received.timestamp()) * 1_000_000}-0ab1-f.csv"
+    paths = spark.createDataFrame([("file:/data/in+1/day/f.csv",), (f"file:/data/in+1/{mailed}",), ("file:/other/f.csv",), (None,)], "path string")
+    named = paths.select(relative_path("/data/in+1/", F.col("path")).alias("source_file_name"), F.lit(dt.date(2024, 1, 9)).alias("ingestion_date"),
+                         F.lit(None).cast("timestamp").alias("ingested_at"))
+    assert "regexp" not in named._jdf.queryExecution().toString().lower()
+    assert [(r[0], r[1].day) for r in stamp_mail(named).collect()] == [("day/f.csv", 9), ("day/f.csv", 5), ("file:/other/f.csv", 9), (None, 9)]
