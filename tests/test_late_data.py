@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 from gridledger.functions.measures import capacity_factor_pct, share_pct
-from gridledger.plans import loads, pipeline, reports
+from gridledger.plans import ledger, loads, pipeline, reports
 from gridledger.sources.landing import write_csv_files
-from gridledger.sources.tables import read_table
+from gridledger.sources.tables import empty_partition, read_table, write_bronze
 from pyspark.sql import functions as F
 
 
@@ -79,3 +80,46 @@ def test_a_stopped_day_and_late_files_reach_the_enriched_table(spark, workdir):
         run(2, stop_after="bronze")
     land(3, "c", "2024-01-03 00:05:00,A,R1,4,9,WIND")
     assert run(3) == 4
+
+
+def _readings(spark, day, readings):
+    """Bronze rows of one load date; the values are made up for the test."""
+    given = {"interval_datetime": F.col("t"), "duid": F.lit("A"), "dispatch_mw": F.col("mw"), "ingestion_date": F.lit(f"2024-01-{day:02d}"),
+             "source_file_name": F.lit(f"{day}.csv")}
+    rows = spark.createDataFrame(readings, "t string, mw double")
+    return rows.select(*(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in loads.DISPATCH.bronze_schema.fields))
+
+
+@pytest.mark.parametrize("by_ledger", [False, True])
+def test_only_readings_that_came_again_are_chosen_anew(spark, workdir, monkeypatch, by_ledger):
+    bronze, silver, seen = f"{workdir}/bronze", f"{workdir}/silver", []
+
+    def to_silver(rows, **options):
+        seen.append(rows.count())
+        return loads.DISPATCH.to_silver(rows, **options)
+
+    feed = replace(loads.DISPATCH, to_silver=to_silver)
+
+    def load(day, readings=()):
+        if readings:
+            write_bronze(_readings(spark, day, readings), bronze)
+        if by_ledger:
+            ledger.sync_silver(spark, bronze, silver, f"{workdir}/ledger", feed)
+        else:
+            loads.incremental_silver_load(spark, bronze, silver, f"{workdir}/index", dt.date(2024, 1, day), feed)
+        return sorted((r.interval_datetime.strftime("%d %H:%M"), r.dispatch_mw) for r in loads.read_silver(spark, silver, feed).collect())
+
+    assert len(load(2, [("2024-01-01 00:05:00", 1.0), ("2024-01-01 00:10:00", 2.0), ("2024-01-01 00:15:00", 3.0)])) == 3
+    corrected = [("01 00:05", 1.0), ("01 00:10", 9.0), ("01 00:15", 3.0), ("02 00:05", 4.0)]
+    assert load(3, [("2024-01-01 00:10:00", 9.0), ("2024-01-02 00:05:00", 4.0)]) == corrected
+    assert seen == [3, 3]
+
+    def stop(rows, path):  # a write that loses a date before it ends
+        empty_partition(read_table(spark, path), path, "dispatch_date", "2024-01-01")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(ledger if by_ledger else loads, "write_silver", stop)
+        load(4, [("2024-01-01 00:15:00", 5.0)])
+    assert load(4) == [*corrected[:2], ("01 00:15", 5.0), corrected[3]]
+    assert seen[-1] == 6
