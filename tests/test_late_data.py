@@ -123,3 +123,17 @@ def test_only_readings_that_came_again_are_chosen_anew(spark, workdir, monkeypat
         load(4, [("2024-01-01 00:15:00", 5.0)])
     assert load(4) == [*corrected[:2], ("01 00:15", 5.0), corrected[3]]
     assert seen[-1] == 6
+
+
+def test_tasks_of_a_shuffle_do_not_grow_with_its_rows(spark):
+    rows = spark.createDataFrame([], loads.DISPATCH.bronze_schema).union(spark.range(20_000).select(
+        F.lit("2024-01-01 00:05:00"), F.col("id").cast("string"), *(F.lit(None) for _ in loads.DISPATCH.bronze_schema.fields[2:])))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        assert loads.DISPATCH.silver(rows).select(F.spark_partition_id()).distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
