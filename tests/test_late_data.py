@@ -125,6 +125,29 @@ def test_only_readings_that_came_again_are_chosen_anew(spark, workdir, monkeypat
     assert seen[-1] == 6
 
 
+def test_a_large_day_leaves_the_silver_of_other_dates_in_place(spark, workdir, monkeypatch):
+    def bronze(day, times):
+        given = {"interval_datetime": F.col("t"), "duid": F.lit("A"), "dispatch_mw": F.lit(float(day)), "ingestion_date": F.lit(f"2024-01-0{day}").cast("date")}
+        rows = spark.createDataFrame([(t,) for t in times], "t string").select(
+            *(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in loads.DISPATCH.bronze_schema.fields))
+        write_bronze(rows, f"{workdir}/bronze")
+        loads.incremental_silver_load(spark, f"{workdir}/bronze", f"{workdir}/silver", f"{workdir}/index", dt.date(2024, 1, day), loads.DISPATCH)
+
+    monkeypatch.setattr(loads, "KEYS_SENT", 2)
+    bronze(2, ["2024-01-01 00:05:00", "2024-01-01 00:10:00", "2024-01-01 00:15:00", "2024-01-02 00:00:00"])
+    built, renew = [], loads.DISPATCH.to_silver
+
+    def counted(rows, **options):
+        built.append(rows.count())
+        return renew(rows, **options)
+
+    monkeypatch.setattr(loads, "DISPATCH", replace(loads.DISPATCH, to_silver=counted))
+    bronze(3, ["2024-01-01 00:10:00", *(f"2024-01-02 00:{minute:02d}:00" for minute in range(0, 50, 5))])
+    assert built == [2 + 1 + 10]  # both deliveries of the late reading, and all rows of the date that its own load brings
+    found = read_table(spark, f"{workdir}/silver").groupBy(F.col("dispatch_date").cast("string"), "dispatch_mw").count().collect()
+    assert sorted(map(tuple, found)) == [("2024-01-01", 2.0, 2), ("2024-01-01", 3.0, 1), ("2024-01-02", 3.0, 10)]
+
+
 def test_tasks_of_a_shuffle_do_not_grow_with_its_rows(spark):
     rows = spark.createDataFrame([], loads.DISPATCH.bronze_schema).union(spark.range(20_000).select(
         F.lit("2024-01-01 00:05:00"), F.col("id").cast("string"), *(F.lit(None) for _ in loads.DISPATCH.bronze_schema.fields[2:])))
