@@ -108,6 +108,18 @@ def _bronze_rows(spark, rows):
     return spark.createDataFrame(rows, schemas.UNIT_DISPATCH_BRONZE)
 
 
+@pytest.mark.parametrize(("loads_of_a_task", "files"), [(1, 4), (8, 8)])
+def test_backfill_stores_rows_where_they_are_unless_scattered(spark, workdir, loads_of_a_task, files):
+    load = F.col("id") % 8 if loads_of_a_task == 8 else F.floor(F.col("id") / 16)
+    rows = spark.range(0, 64 if loads_of_a_task == 8 else 32, 1, 4).select(
+        F.lit("2024-01-01 00:05:00").alias("interval_datetime"), F.col("id").cast("string").alias("duid"),
+        F.date_add(F.lit("2024-01-01").cast("date"), load.cast("int")).alias("ingestion_date"), F.lit("f.csv").alias("source_file_name"))
+    write_bronze(rows, f"{workdir}/bronze", many_days=True)
+    stored = spark.read.parquet(f"{workdir}/bronze")
+    assert sorted(map(tuple, stored.select("duid", "ingestion_date").collect())) == sorted(map(tuple, rows.select("duid", "ingestion_date").collect()))
+    assert len(stored.inputFiles()) == files
+
+
 def test_incremental_load_applies_late_correction(spark, workdir):
     def row(t, unit, mw, day):
         return (t, unit, "R1", mw, 1.0, "GAS", day, f"raw/{day}/f.csv", dt.datetime.combine(day, dt.time(6)))
