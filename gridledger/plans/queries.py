@@ -500,7 +500,7 @@ def gold_views_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     hroot = f"{ws}/history"
     loads.store_history(_history(spark, tables_dir), hroot, "full")
     history = read_latest_version(spark, hroot, schemas.GENERATOR_HISTORY)
-    enriched = read_table(spark, loads.refresh_enriched(dispatch, history, f"{ws}/enriched", "refresh-0001"))
+    enriched = read_table(spark, loads.refresh_enriched(dispatch, history, f"{ws}/enriched", "refresh-0001", stored=True))
     publish_views(spark, {
         "region_price_summary_v": reports.region_price_summary(demand),
         "generation_mix_by_fuel_type_v": reports.generation_mix(dispatch),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import compare
-from gridledger.plans import feed_reports, queries, reports, warehouse
+from gridledger.plans import feed_reports, loads, queries, reports, warehouse
 from gridledger.plans.reference_sql import reference_sql
 
 JOBS = [warehouse.enriched_partition_refresh, warehouse.load_withdrawal, feed_reports.renewable_curtailment]
@@ -27,3 +27,12 @@ def test_another_session_reads_all_published_objects(spark, odd_dir):
         published, computed = other.table(f"gold.{view}").collect(), report(spark, odd_dir).collect()
         assert sorted(map(tuple, published), key=str) == sorted(map(tuple, computed), key=str)
     assert reports.region_price_summary(other.table("silver.region_demand_interval")).count() > 0
+
+
+def test_stored_readings_are_not_gathered_by_date_again(spark, small_dir, monkeypatch):
+    written = []
+    prepare = loads._enriched_for_write
+    monkeypatch.setattr(loads, "_enriched_for_write", lambda *given, **named: written.append(prepare(*given, **named)) or written[-1])
+    queries.gold_views_publish(spark, small_dir)
+    assert len(written) == 1
+    assert "RebalancePartitions" not in written[0]._jdf.queryExecution().optimizedPlan().toString()
