@@ -14,7 +14,10 @@ from gridledger.functions.measures import exact, exact_sum, nan_to_null
 from gridledger.operators.dedupe import DEMAND_SURVIVOR_ORDER, dedupe_on_grain
 from gridledger.operators.joins import point_in_time_join
 from gridledger.operators.silver import silver_unit_dispatch
-from gridledger.plans import queries
+from gridledger.plans import loads, queries
+
+# Up to so many prices (some 200 MB in memory) are sent to every task, so the far more numerous readings stay where they are.
+PRICES_SENT = 2_000_000
 
 
 def reading_gaps(readings: DataFrame, series: str, minutes: int = INTERVAL_MINUTES) -> DataFrame:
@@ -47,10 +50,10 @@ def spot_revenue(enriched: DataFrame, demand: DataFrame, minutes: int = INTERVAL
     """Per owner, region and fuel: energy and revenue of the readings that have a value and a price, and the mean price earned.
 
     The price is that of the reading's interval and region, which is also the
-    join key, so that a large region spreads over its intervals.
+    join key, so that a large region spreads over its intervals where there are too many prices to send.
     """
     prices = demand.select("interval_datetime", "region_id", nan_to_null("rrp").alias("_price"))
-    rows = enriched.join(prices, ["interval_datetime", "region_id"], "left").withColumn("_mw", nan_to_null("dispatch_mw"))
+    rows = enriched.join(loads.sent_if_small(prices, PRICES_SENT), ["interval_datetime", "region_id"], "left").withColumn("_mw", nan_to_null("dispatch_mw"))
     priced = F.col("_mw").isNotNull() & F.col("_price").isNotNull()
     sums = rows.groupBy("owner", "region_id", "fuel_type").agg(
         (exact_sum(F.when(priced, F.col("_mw"))) * minutes / 60).cast("double").alias("energy_mwh"),

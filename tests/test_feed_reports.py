@@ -41,6 +41,18 @@ def test_revenue_counts_readings_with_a_value_and_a_price(spark):
     assert (found[None].energy_mwh, found[None].average_price, found[None].unpriced_count) == (None, None, 1)
 
 
+def test_prices_are_sent_to_the_readings(spark):
+    enriched = spark.createDataFrame([("t1", "R1", 12.0, "X", "GAS")], "interval_datetime string, region_id string, dispatch_mw double, owner string, fuel_type string")
+    demand = spark.createDataFrame([("t1", "R1", 100.0)], "interval_datetime string, region_id string, rrp double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the prices were too many for Spark's own estimate
+    try:
+        plan = feed_reports.spot_revenue(enriched, demand)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_restatements_show_the_mean_before_and_after_each_load(spark):
     given = [(1, "00:05", 10.0), (1, "00:10", None), (2, "00:05", 10.0), (3, "00:05", 20.0), (3, "00:15", 40.0), (4, "00:10", NAN), (5, "00:05", None), (5, "bad", 1.0)]
     raw = spark.createDataFrame([(f"2024-01-01 {at}:00", "R1", price, load) for load, at, price in given], "interval_datetime string, region_id string, rrp double, load int")
